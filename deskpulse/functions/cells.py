@@ -14,9 +14,17 @@ def cell(cells: Column | str, position: int) -> Column:
     return F.get(cells, position - 1)
 
 
+# Longest missing-value marker in bytes; longer texts skip the marker comparison.
+_MARKER_BYTES = max(len(m.encode("utf-8")) for m in NA_MARKERS)
+
+
 def na_to_null(value: Column) -> Column:
-    """Null for the report's missing-value markers, the text unchanged otherwise."""
-    return F.when(~value.isin(*NA_MARKERS), value)
+    """Null for the report's missing-value markers, the text unchanged otherwise.
+
+    Most cells are longer than any marker, and their byte length is known
+    without reading the text, so the length test spares them the comparisons.
+    """
+    return F.when((F.octet_length(value) > _MARKER_BYTES) | ~value.isin(*NA_MARKERS), value)
 
 
 def cleaned_cell(cells: Column | str, position: int) -> Column:

@@ -11,27 +11,29 @@ DAY_FIRST_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) +([0-9]{1,2}):([0-
 DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
 def parse_day_first_timestamp(text: Column) -> Column:
-    """``timestamp_ntz`` of a ``d/m/yyyy H:M`` text; null for any other text or an impossible time."""
-    p = DAY_FIRST_TIMESTAMP
+    """``timestamp_ntz`` of a ``d/m/yyyy H:M`` text; null for any other text or an impossible time.
+
+    The shape is checked once with a regular expression; the five numbers are
+    then taken from one split of the text, and an impossible date or time
+    gives null.
+    """
+    parts = F.split(text, "[/ :]+")
     value = F.try_make_timestamp_ntz(
-        _part(text, p, 3), _part(text, p, 2), _part(text, p, 1),
-        _part(text, p, 4), _part(text, p, 5), F.lit(0),
+        F.get(parts, 2).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 0).cast("int"),
+        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.lit(0),
     )
-    return F.when(text.rlike(p), value)
+    return F.when(text.rlike(DAY_FIRST_TIMESTAMP), value)
 
 
 def parse_day_first_date(text: Column) -> Column:
     """Date of a ``d/m/yyyy`` text; null for any other text or an impossible date."""
-    p = DAY_FIRST_DATE
-    ymd = F.format_string(
-        "%04d-%02d-%02d", _part(text, p, 3), _part(text, p, 2), _part(text, p, 1)
+    parts = F.split(text, "/")
+    value = F.try_make_timestamp_ntz(
+        F.get(parts, 2).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 0).cast("int"),
+        F.lit(0), F.lit(0), F.lit(0),
     )
-    return F.when(text.rlike(p), F.try_to_date(ymd, "yyyy-MM-dd"))
+    return F.when(text.rlike(DAY_FIRST_DATE), F.to_date(value))
 
 
 def floored_hours_between(start: Column, end: Column) -> Column:

@@ -44,7 +44,7 @@ from deskpulse.functions import (
     sla_met,
     sla_threshold,
 )
-from deskpulse.operators.joins import bounded_broadcast
+from deskpulse.operators.joins import bounded_broadcast, spread_if_undersplit
 
 INCIDENT_WIDTH = len(INCIDENT_COLUMNS)
 RAISED_WIDTH = len(RAISED_COLUMNS)
@@ -65,16 +65,13 @@ def sheet_index(sheet_rows: DataFrame) -> DataFrame:
 
     The header is the row with the smallest ``row_idx`` whose fourth cell is not null.
     """
-    has_header_cell = F.get(F.col("cells"), 3).isNotNull()
-    header = F.min(F.when(has_header_cell, F.struct(
-        F.col("row_idx").alias("row_idx"), F.size("cells").alias("width"))))
+    candidate = F.when(F.get(F.col("cells"), 3).isNotNull(), F.col("row_idx"))
     return (
-        sheet_rows.select("path", "sheet", "row_idx", "cells")
+        sheet_rows.select("path", "sheet", candidate.alias("candidate"),
+                          F.size("cells").alias("width"))
         .groupBy("path", "sheet")
-        .agg(header.alias("h"))
-        .select("path", "sheet",
-                F.col("h.row_idx").alias("header_row_idx"),
-                F.col("h.width").cast("int").alias("header_width"))
+        .agg(F.min("candidate").alias("header_row_idx"),
+             F.min_by("width", "candidate").cast("int").alias("header_width"))
     )
 
 
@@ -141,12 +138,13 @@ def report_data_rows(sheet_rows: DataFrame, index: DataFrame, reports: DataFrame
         .select("path", "sheet", "header_row_idx")
         .join(reports.select("path", "modified"), "path")
     )
-    return (
+    rows = (
         sheet_rows.select("path", "sheet", "row_idx", "cells")
         .join(bounded_broadcast(sheets), ["path", "sheet"])
         .where((F.col("row_idx") > F.col("header_row_idx")) & ~is_blank_row("cells"))
         .select("path", "modified", "sheet", "row_idx", "cells")
     )
+    return spread_if_undersplit(rows, sheet_rows)
 
 
 def _named_cells(columns: tuple[str, ...]) -> list:

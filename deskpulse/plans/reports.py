@@ -35,15 +35,42 @@ class NoValidReportError(RuntimeError):
     """Raised when an ingest run finds no file that validates as a report."""
 
 
-@dataclass
 class PreparedReports:
-    """Shared intermediate results of one run over the uploaded reports."""
+    """Shared intermediate results of one run over the uploaded reports.
+
+    The sheet index and file status are small (one row per sheet and per
+    file) and kept in memory for the run; the data rows and the department
+    lookup are built on first use, so a job that only needs file statuses
+    never touches the row-level data.
+    """
 
-    inputs: ReportInputs
-    index: DataFrame
-    status: DataFrame
-    data_rows: DataFrame
-    org_map: DataFrame
+    def __init__(self, inputs: ReportInputs, only_latest: bool = False, persist_rows: bool = False):
+        self.inputs = inputs
+        self.only_latest = only_latest
+        self.persist_rows = persist_rows
+        self.index = reports.sheet_index(inputs.sheet_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        self.status = reports.file_status(inputs.report_files, self.index).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        self._data_rows = None
+        self._org_map = None
+
+    @property
+    def data_rows(self) -> DataFrame:
+        """Non-blank rows under the header of the valid reports (or of the newest one)."""
+        if self._data_rows is None:
+            chosen = (reports.latest_report(self.status) if self.only_latest
+                      else reports.valid_reports(self.status))
+            rows = reports.report_data_rows(self.inputs.sheet_rows, self.index, chosen)
+            if self.persist_rows:
+                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            self._data_rows = rows
+        return self._data_rows
+
+    @property
+    def org_map(self) -> DataFrame:
+        if self._org_map is None:
+            self._org_map = _org_map_scan(self.inputs.org_map_rows)
+        return self._org_map
 
     def facts(self, keep_modified: bool = True) -> DataFrame:
         return reports.incident_facts(self.data_rows, self.org_map, keep_modified=keep_modified)
@@ -54,19 +81,8 @@ class PreparedReports:
 
 def prepare_reports(inputs: ReportInputs, only_latest: bool = False,
                     persist_rows: bool = False) -> PreparedReports:
-    """Sheet index, file status and the data rows of valid reports (or of the newest one).
-
-    The index and status are small (one row per sheet and per file) and are
-    kept in memory for the run; ``persist_rows`` also keeps the data rows when
-    several outputs are derived from them.
-    """
-    index = reports.sheet_index(inputs.sheet_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    status = reports.file_status(inputs.report_files, index).persist(StorageLevel.MEMORY_AND_DISK)
-    chosen = reports.latest_report(status) if only_latest else reports.valid_reports(status)
-    data_rows = reports.report_data_rows(inputs.sheet_rows, index, chosen)
-    if persist_rows:
-        data_rows = data_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedReports(inputs, index, status, data_rows, _org_map_scan(inputs.org_map_rows))
+    """Sheet index, file status and (on demand) the data rows of valid reports or the newest one."""
+    return PreparedReports(inputs, only_latest=only_latest, persist_rows=persist_rows)
 
 
 def _prepared(spark: SparkSession, tables_dir: str, **kwargs) -> PreparedReports:
