@@ -54,3 +54,38 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/deskpulse/{job}/run-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_packages(spark: SparkSession, *packages) -> None:
+    """Make Python packages importable in executor processes (``SparkContext.addPyFile``).
+
+    Steps that run Python on executors (the workbook decoder) need this
+    package there.  Clusters usually install it; this ships a zip of the given
+    imported packages once per application when they run from source.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    import deskpulse
+
+    sc = spark.sparkContext
+    for package in packages or (deskpulse,):
+        root = os.path.dirname(os.path.abspath(package.__file__))
+        key = (sc.applicationId, root)
+        if key in _SHIPPED:
+            continue
+        archive = os.path.join(tempfile.mkdtemp(prefix="deskpulse-code-"),
+                               f"{os.path.basename(root)}.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            parent = os.path.dirname(root)
+            for folder, _, files in os.walk(root):
+                for name in files:
+                    if name.endswith((".py", ".sql")):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+        _SHIPPED.add(key)
