@@ -9,7 +9,6 @@ result feeds the same jobs as tables that were decoded before.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deskpulse.config import REPORT_SHEETS
 from deskpulse.plans.reports import IngestOutput, run_ingest
@@ -28,9 +27,9 @@ def report_inputs_from_files(spark: SparkSession, reports_location: str,
     listing = file_listing(read_workbook_files(spark, reports_location, glob="*"))
     workbooks = read_workbook_files(spark, reports_location, glob="*.xlsx")
     sheet_rows = workbook_scan(workbooks, REPORT_SHEETS)
-    org_map = workbook_scan(read_workbook_files(spark, org_map_path, glob="*.xlsx", recursive=False))
-    first_sheet = org_map.groupBy().agg(F.min("sheet").alias("sheet"))
-    org_map_rows = org_map.join(first_sheet, "sheet").select("row_idx", "cells")
+    org_map_rows = workbook_scan(
+        read_workbook_files(spark, org_map_path, glob="*.xlsx", recursive=False),
+        first_only=True).select("row_idx", "cells")
     return ReportInputs(listing, sheet_rows, org_map_rows)
 
 

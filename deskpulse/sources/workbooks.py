@@ -144,11 +144,17 @@ def _sheet_rows(fh, strings: Sequence[str], date_styles: set[int]) -> Iterator[t
         yield row_idx, [cells.get(i) for i in range(width)]
 
 
-def decode_workbook(path: str, content: bytes, sheets: Sequence[str] | None = None) -> Iterator[tuple]:
-    """``(path, sheet, row_idx, cells)`` for every row of the wanted sheets of one workbook."""
+def decode_workbook(path: str, content: bytes, sheets: Sequence[str] | None = None,
+                    first_only: bool = False) -> Iterator[tuple]:
+    """``(path, sheet, row_idx, cells)`` for every row of the wanted sheets of one workbook.
+
+    ``first_only`` keeps only the workbook's first sheet.
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         parts, shared, styles = _workbook_parts(zf)
+        if first_only:
+            parts = parts[:1]
         strings = _shared_strings(zf, shared)
         date_styles = _date_styles(zf, styles)
         for name, part in parts:
@@ -164,13 +170,13 @@ def decode_workbook(path: str, content: bytes, sheets: Sequence[str] | None = No
 _CHUNK_ROWS = 10_000
 
 
-def _decoder(sheets: Sequence[str] | None):
+def _decoder(sheets: Sequence[str] | None, first_only: bool):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["path", "sheet", "row_idx", "cells"]
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 chunk = []
-                for row in decode_workbook(path, bytes(content), sheets):
+                for row in decode_workbook(path, bytes(content), sheets, first_only):
                     chunk.append(row)
                     if len(chunk) >= _CHUNK_ROWS:
                         yield pd.DataFrame(chunk, columns=columns)
@@ -189,7 +195,8 @@ def read_workbook_files(spark: SparkSession, location: str, glob: str = "*.xlsx"
     return reader.load(location)
 
 
-def workbook_scan(files: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
+def workbook_scan(files: DataFrame, sheets: Sequence[str] | None = None,
+                  first_only: bool = False) -> DataFrame:
     """Decode ``binaryFile`` rows into sheet rows (``path, sheet, row_idx, cells``).
 
     ``binaryFile`` packs files into input splits by size
@@ -197,7 +204,8 @@ def workbook_scan(files: DataFrame, sheets: Sequence[str] | None = None) -> Data
     holds; decoded rows leave the task in chunks of 10,000.
     """
     ship_packages(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_decoder(sheets), SHEET_ROWS_SCHEMA)
+    return files.select("path", "content").mapInPandas(_decoder(sheets, first_only),
+                                                       SHEET_ROWS_SCHEMA)
 
 
 def file_listing(files: DataFrame) -> DataFrame:
