@@ -34,8 +34,28 @@ from deskpulse.functions import (
     rounded_percent,
     sla_label,
 )
+from deskpulse.operators.joins import bounded_broadcast
 from deskpulse.operators.ordering import number_rows
 
+# Calendar column holding each grain's bucket.
+CALENDAR_COLUMNS = {"day": "date", "week": "week_date", "month": "month_date"}
+
+
+def with_bucket(df: DataFrame, day_column: str, grain: str,
+                calendar: DataFrame | None = None) -> DataFrame:
+    """Add the time ``bucket`` of ``day_column`` for a grain.
+
+    Without a calendar the bucket is computed (the day, its Monday, its first
+    of month).  With a calendar (``date, week_date, month_date``) the rows are
+    left-joined to it, so days it lacks fall into a null bucket; the calendar
+    has one row per day of its span and is broadcast after a size check.
+    """
+    if calendar is None:
+        return df.withColumn("bucket", grain_bucket(F.col(day_column), grain))
+    days = calendar.select(F.col("date").alias("_day"),
+                           F.col(CALENDAR_COLUMNS[grain]).alias("bucket"))
+    return df.join(bounded_broadcast(days), F.col(day_column) == F.col("_day"), "left").drop("_day")
+
 
 # --------------------------------------------------------------------------
 # Request predicates
@@ -88,11 +108,12 @@ def kpi_summary(daily: DataFrame, request: DashboardRequest) -> DataFrame:
         "key", "value", F.col("position").cast("int"))
 
 
-def priority_trend(daily: DataFrame, request: DashboardRequest) -> DataFrame:
+def priority_trend(daily: DataFrame, request: DashboardRequest,
+                   calendar: DataFrame | None = None) -> DataFrame:
     """Raised incidents per priority and time bucket, numbered by bucket."""
-    grain = request.resolved_grain
-    rows = select_request(daily, "month_year", request)
-    trend = rows.groupBy(grain_bucket(F.col("clean_date"), grain).alias("bucket")).agg(
+    rows = with_bucket(select_request(daily, "month_year", request), "clean_date",
+                       request.resolved_grain, calendar)
+    trend = rows.groupBy("bucket").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in PRIORITY_COUNT_COLUMNS])
     trend = number_rows(trend, [F.col("bucket")])
     return trend.select("bucket", bucket_label(F.col("bucket")).alias("clean_date"), "position",
@@ -197,7 +218,8 @@ def department_name_or_default(column: str = "department_name") -> Column:
     return F.coalesce(F.col(column), F.lit(NO_DEPARTMENT))
 
 
-def opened_trend(incidents: DataFrame, request: DashboardRequest, by: str) -> DataFrame:
+def opened_trend(incidents: DataFrame, request: DashboardRequest, by: str,
+                 calendar: DataFrame | None = None) -> DataFrame:
     """Incidents opened per time bucket and department (``by='department'``) or cause.
 
     ``total_incidents`` counts distinct codes; the priority counts count rows.
@@ -205,11 +227,9 @@ def opened_trend(incidents: DataFrame, request: DashboardRequest, by: str) -> Da
     stays a null name.
     """
     name = department_name_or_default() if by == "department" else F.col("inc_type")
-    rows = select_request(incidents, "month_year_opened", request)
-    trend = rows.groupBy(
-        grain_bucket(F.col("clean_date"), request.resolved_grain).alias("bucket"),
-        name.alias("name"),
-    ).agg(F.count_distinct("incident_code").alias("total_incidents"),
+    rows = with_bucket(select_request(incidents, "month_year_opened", request), "clean_date",
+                       request.resolved_grain, calendar)
+    trend = rows.groupBy("bucket", name.alias("name")).agg(F.count_distinct("incident_code").alias("total_incidents"),
           *priority_counts(F.col("priority")))
     trend = number_rows(trend, [F.col("bucket"), F.col("name").asc_nulls_first()])
     return trend.select("bucket", bucket_label(F.col("bucket")).alias("clean_date"), "name",

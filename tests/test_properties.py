@@ -127,3 +127,21 @@ def test_met_and_missed_shares_add_to_100(spark):
     known = incidents.where(F.col("sla_met").isNotNull())
     for r in dashboard.sla_compliance(known, request).collect():
         assert abs((r["SLA_met_vals"] or 0) + r["SLA_not_met_vals"] - 100) < 1e-3
+
+
+def test_calendar_join_gives_computed_buckets(spark):
+    from deskpulse.operators.calendar import calendar_for
+
+    folder = os.path.join(data_root(), "sf0.01")
+    incidents = read_table(spark, folder, "incident_store")
+    daily = read_table(spark, folder, "daily_store")
+    calendar = calendar_for(incidents, "clean_date")
+    for grain in ("day", "week", "month"):
+        request = DashboardRequest(dt.date(2019, 7, 1), dt.date(2020, 6, 15), None, grain)
+        for computed, joined in (
+            (dashboard.opened_trend(incidents, request, "department"),
+             dashboard.opened_trend(incidents, request, "department", calendar)),
+            (dashboard.priority_trend(daily, request),
+             dashboard.priority_trend(daily, request, calendar)),
+        ):
+            assert sorted(map(tuple, computed.collect())) == sorted(map(tuple, joined.collect())), grain
