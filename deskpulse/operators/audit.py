@@ -73,9 +73,20 @@ def sheet_conflicts(data_rows: DataFrame) -> DataFrame:
 
 
 def repeated_rows(data_rows: DataFrame) -> DataFrame:
-    """Groups of identical data rows (same cells, as stored) within one sheet of a report."""
+    """Groups of identical data rows (same cells, as stored) within one sheet of a report.
+
+    Rows are first counted by a 64-bit hash of their cells, which shuffles only
+    small keys; the full cell lists are compared, exactly, only for rows whose
+    hash repeats, so the long texts of unique rows never cross the network.
+    """
+    hashed = data_rows.withColumn("_h", F.xxhash64("cells"))
+    repeated_hashes = (
+        hashed.groupBy("path", "sheet", "_h").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2).select("path", "sheet", "_h")
+    )
+    candidates = hashed.join(bounded_broadcast(repeated_hashes), ["path", "sheet", "_h"], "left_semi")
     return (
-        data_rows.groupBy("path", "sheet", "cells")
+        candidates.groupBy("path", "sheet", "cells")
         .agg(F.min("row_idx").alias("first_row_idx"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("path", "sheet", "first_row_idx", "copies",

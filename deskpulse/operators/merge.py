@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
 from deskpulse.functions import newest_report_key
+from deskpulse.operators.joins import bounded_broadcast
 
 INCIDENT_VALUE_COLUMNS = tuple(c for c in INCIDENT_TABLE_COLUMNS if c != "incident_code")
 DAILY_VALUE_COLUMNS = tuple(c for c in DAILY_TABLE_COLUMNS if c not in DAILY_KEY)
@@ -44,10 +45,16 @@ def winning_incident_updates(facts: DataFrame) -> DataFrame:
 
 
 def upsert_incident_table(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """Stored incidents with each updated code replaced by its update and new codes added."""
+    """Stored incidents with each updated code replaced by its update and new codes added.
+
+    A load usually touches far fewer codes than the table holds, so the
+    updated codes are broadcast (after a size check) and the stored rows are
+    filtered map-side; the table is shuffled only when the updates are too
+    many to broadcast.
+    """
     new_rows = updates.select(*INCIDENT_TABLE_COLUMNS)
     kept = store.select(*INCIDENT_TABLE_COLUMNS).join(
-        new_rows.select("incident_code"), "incident_code", "left_anti")
+        bounded_broadcast(new_rows.select("incident_code")), "incident_code", "left_anti")
     return kept.unionByName(new_rows)
 
 
@@ -92,5 +99,5 @@ def upsert_daily_table(store: DataFrame, updates: DataFrame) -> DataFrame:
     """Stored daily counts with updated keys replaced and new keys added (keys compare exactly)."""
     new_rows = updates.select(*DAILY_TABLE_COLUMNS)
     kept = store.select(*DAILY_TABLE_COLUMNS).join(
-        new_rows.select(*DAILY_KEY), list(DAILY_KEY), "left_anti")
+        bounded_broadcast(new_rows.select(*DAILY_KEY)), list(DAILY_KEY), "left_anti")
     return kept.unionByName(new_rows)
