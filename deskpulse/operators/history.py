@@ -129,9 +129,11 @@ def raised_closed_flow(incidents: DataFrame) -> DataFrame:
     opened = incidents.select(
         F.col("month_year_opened").alias("month"), "customer_company_group",
         F.lit(1).alias("o"), F.lit(0).alias("c"))
-    closed = _closed(incidents).where(F.col("month_year_closed").isNotNull()).select(
+    # Any row's closing month is a month of the flow; only closed rows count as closed.
+    is_closed = (F.col("backlog_indicator") == CLOSED).cast("int")
+    closed = incidents.where(F.col("month_year_closed").isNotNull()).select(
         F.col("month_year_closed").alias("month"), "customer_company_group",
-        F.lit(0).alias("o"), F.lit(1).alias("c"))
+        F.lit(0).alias("o"), is_closed.alias("c"))
     flow = opened.unionByName(closed).groupBy("month", "customer_company_group").agg(
         F.sum("o").cast("bigint").alias("opened"), F.sum("c").cast("bigint").alias("closed"))
     return flow.withColumn("net", F.col("opened") - F.col("closed"))

@@ -59,9 +59,15 @@ def upsert_incident_table(store: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def incident_merge_actions(store: DataFrame, updates: DataFrame) -> DataFrame:
-    """What the upsert does to each updated code: insert or update, and whether anything changed."""
-    old = store.select(*[F.col(c).alias(f"old_{c}") if c != "incident_code" else F.col(c)
-                         for c in INCIDENT_TABLE_COLUMNS])
+    """What the upsert does to each updated code: insert or update, and whether anything changed.
+
+    Only the stored rows of updated codes are needed; they are picked map-side
+    with a size-checked broadcast of the updated codes before the join.
+    """
+    touched = store.join(bounded_broadcast(updates.select("incident_code")), "incident_code",
+                         "left_semi")
+    old = touched.select(*[F.col(c).alias(f"old_{c}") if c != "incident_code" else F.col(c)
+                           for c in INCIDENT_TABLE_COLUMNS])
     joined = updates.join(old, "incident_code", "left")
     exists = F.col("old_backlog_indicator").isNotNull()
     differs = [~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in INCIDENT_VALUE_COLUMNS]

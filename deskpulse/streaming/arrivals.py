@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
 from deskpulse.functions import newest_report_key
 from deskpulse.operators import merge, reports
+from deskpulse.operators.joins import bounded_broadcast
 from deskpulse.plans.reports import prepare_reports
 from deskpulse.plans.tables import (
     read_daily_table,
@@ -186,7 +187,7 @@ class ReportBatchWriter:
         spark = batch.sparkSession
         files = batch.select("path", "modified", "size_bytes").dropDuplicates(["path"])
         paths = files.select("path")
-        batch_rows = self.sheet_rows.join(F.broadcast(paths), "path", "left_semi")
+        batch_rows = self.sheet_rows.join(bounded_broadcast(paths), "path", "left_semi")
         prepared = prepare_reports(ReportInputs(files, batch_rows, self.org_map_rows),
                                    persist_rows=True)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
