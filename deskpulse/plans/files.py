@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.config import REPORT_SHEETS
 from deskpulse.plans.reports import IngestOutput, run_ingest
 from deskpulse.sources.tables import ReportInputs
-from deskpulse.sources.workbooks import file_listing, read_workbook_files, workbook_scan
+from deskpulse.sources.workbooks import list_uploads, read_workbook_files, workbook_scan
 
 
 def report_inputs_from_files(spark: SparkSession, reports_location: str,
                              org_map_path: str) -> ReportInputs:
     """Listing, decoded report sheets and decoded department map from uploaded files.
 
-    The listing covers every file under ``reports_location``; only ``.xlsx``
-    files are decoded, and only their three report sheets.  (The file source
-    leaves out zero-byte files, so those get no status row here.)
+    The listing covers every file under ``reports_location``, empty files
+    included; only ``.xlsx`` files are decoded, and only their three report
+    sheets.
     """
-    listing = file_listing(read_workbook_files(spark, reports_location, glob="*"))
+    listing = list_uploads(spark, reports_location)
     workbooks = read_workbook_files(spark, reports_location, glob="*.xlsx")
     sheet_rows = workbook_scan(workbooks, REPORT_SHEETS)
     org_map_rows = workbook_scan(

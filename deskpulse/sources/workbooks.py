@@ -209,6 +209,35 @@ def workbook_scan(files: DataFrame, sheets: Sequence[str] | None = None,
 
 
 def file_listing(files: DataFrame) -> DataFrame:
-    """``path, modified, size_bytes`` of ``binaryFile`` rows, without reading their content."""
+    """``path, modified, size_bytes`` of ``binaryFile`` rows, without reading their content.
+
+    The ``binaryFile`` source leaves out zero-byte files; :func:`list_uploads`
+    includes them.
+    """
     return files.select("path", files.modificationTime.alias("modified"),
                         files.length.alias("size_bytes"))
+
+
+def list_uploads(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:
+    """``path, modified, size_bytes`` of every file under ``location``, empty files included.
+
+    One recursive listing through the Hadoop file system API, the same
+    metadata Spark's file index keeps on the driver; no file is opened.
+    """
+    import fnmatch
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(location)
+    fs = root.getFileSystem(conf)
+    rows = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if name.startswith((".", "_")) or not fnmatch.fnmatch(name, glob):
+            continue
+        rows.append((status.getPath().toString(),
+                     dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc),
+                     int(status.getLen())))
+    return spark.createDataFrame(rows, "path string, modified timestamp, size_bytes bigint")
