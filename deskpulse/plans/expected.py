@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a job returns, one ``<query>.sql`` file per job.
+"""Expected-result SQL (DuckDB dialect) stating what a job returns, one ``<query>.sql`` file per job.
 
 The ``.sql`` files sit beside the job modules in this package.  The test
 suite runs them over the same Parquet tables (each registered as a view named
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """``{query name: SQL text}`` for every ``.sql`` file of this package."""
     out = {}
     for entry in resources.files("deskpulse.plans").iterdir():

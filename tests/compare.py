@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results against reference rows."""
+"""Row-set comparison of Spark results against expected rows."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def duckdb_rows(con, sql, columns):
     names = [d[0] for d in cur.description]
     rows = cur.fetchall()
     missing = set(columns) - set(names)
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"expected rows lack columns {missing}"
     pos = [names.index(c) for c in columns]
     return [tuple(normalize(r[i]) for i in pos) for r in rows]
 
@@ -53,4 +53,4 @@ def assert_same_rows(actual, expected, label=""):
     only_e = list((e - a).elements())[:8]
     raise AssertionError(
         f"{label}: {len(actual)} rows vs {len(expected)} expected\n"
-        f"  only in result: {only_a}\n  only in reference: {only_e}")
+        f"  only in result: {only_a}\n  only in expected: {only_e}")
