@@ -12,6 +12,23 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_ROWS_CONF = "deskpulse.broadcast.maxRows"
 
 
+# DataFrames this library persisted for reuse within a job, released by release_persisted().
+_PERSISTED: list[DataFrame] = []
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` for reuse within the current job and remember it for release."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _PERSISTED.append(df)
+    return df
+
+
+def release_persisted() -> None:
+    """Unpersist everything :func:`keep` persisted (called when a job or micro-batch ends)."""
+    while _PERSISTED:
+        _PERSISTED.pop().unpersist(blocking=False)
+
+
 def broadcast_limit(df: DataFrame) -> int:
     value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
@@ -25,7 +42,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     where adaptive execution splits skewed partitions.
     """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = keep(df)
     rows = df.limit(limit + 1).count()
     if rows <= limit:
         return F.broadcast(df)

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import BACKLOG_SHEET, CLOSED_SHEET, RAISED_SHEET
 from deskpulse.operators import audit, history, merge, reports
-from deskpulse.operators.joins import bounded_broadcast
+from deskpulse.operators.joins import bounded_broadcast, keep, release_persisted
 from deskpulse.plans.tables import (
     read_daily_table,
     read_incident_table,
@@ -48,9 +47,8 @@ class PreparedReports:
         self.inputs = inputs
         self.only_latest = only_latest
         self.persist_rows = persist_rows
-        self.index = reports.sheet_index(inputs.sheet_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        self.status = reports.file_status(inputs.report_files, self.index).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        self.index = keep(reports.sheet_index(inputs.sheet_rows))
+        self.status = keep(reports.file_status(inputs.report_files, self.index))
         self._data_rows = None
         self._org_map = None
 
@@ -62,7 +60,7 @@ class PreparedReports:
                       else reports.valid_reports(self.status))
             rows = reports.report_data_rows(self.inputs.sheet_rows, self.index, chosen)
             if self.persist_rows:
-                rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+                rows = keep(rows)
             self._data_rows = rows
         return self._data_rows
 
@@ -263,7 +261,7 @@ def run_ingest(spark: SparkSession, inputs: ReportInputs, incident_store: DataFr
     incidents = merge.upsert_incident_table(
         incident_store, merge.winning_incident_updates(prepared.facts()))
     write_incident_table(incidents, out.incident_table)
-    prepared.data_rows.unpersist()
+    release_persisted()
     return out
 
 

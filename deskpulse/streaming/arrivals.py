@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
 from deskpulse.functions import newest_report_key
 from deskpulse.operators import merge, reports
-from deskpulse.operators.joins import bounded_broadcast
+from deskpulse.operators.joins import bounded_broadcast, release_persisted
 from deskpulse.plans.reports import prepare_reports
 from deskpulse.plans.tables import (
     read_daily_table,
@@ -175,8 +175,11 @@ class ReportBatchWriter:
     """``foreachBatch`` handler: runs the ingest steps on one micro-batch of arrived files."""
 
     def __init__(self, layout: StreamLayout, sheet_rows: DataFrame, org_map_rows: DataFrame,
-                 incident_seed: DataFrame, daily_seed: DataFrame, snapshot: bool = True):
+                 incident_seed: DataFrame, daily_seed: DataFrame, snapshot: bool = True,
+                 keep_snapshots: int = 2):
         self.layout = layout
+        self.keep_snapshots = max(1, keep_snapshots)
+        self._written: list[str] = []
         self.sheet_rows = sheet_rows
         self.org_map_rows = org_map_rows
         self.incident_seed = incident_seed
@@ -198,7 +201,7 @@ class ReportBatchWriter:
             self.layout.incident_log)
         daily_log_rows(prepared.daily(), batch_id).write.mode("append").parquet(
             self.layout.daily_log)
-        prepared.data_rows.unpersist()
+        release_persisted()
         if self.snapshot:
             # A fresh folder per attempt: a replayed batch writes an equal snapshot beside it.
             folder = f"{self.layout.snapshots}/batch={batch_id:010d}-{uuid.uuid4().hex}"
@@ -206,6 +209,17 @@ class ReportBatchWriter:
                               f"{folder}/daily_table")
             write_incident_table(current_incident_table(spark, self.layout, self.incident_seed),
                                  f"{folder}/incident_table")
+            release_persisted()
+            self._written.append(folder)
+            self._drop_old_snapshots(spark)
+
+    def _drop_old_snapshots(self, spark: SparkSession) -> None:
+        """Delete snapshots this writer wrote earlier in this run, keeping the newest few."""
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        while len(self._written) > self.keep_snapshots:
+            old = jvm.org.apache.hadoop.fs.Path(self._written.pop(0))
+            old.getFileSystem(conf).delete(old, True)
 
 
 def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLayout,
