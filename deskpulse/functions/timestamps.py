@@ -36,18 +36,37 @@ def parse_day_first_date(text: Column) -> Column:
     return F.when(text.rlike(DAY_FIRST_DATE), F.to_date(value))
 
 
+def _second_of_day(value: Column) -> Column:
+    return (F.hour(value) * 3600 + F.minute(value) * 60 + F.second(value)).cast("bigint")
+
+
+def wallclock_seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` on the wall clock (``timestamp_ntz``).
+
+    Computed from calendar days and time of day, so the result never depends
+    on the session time zone or its daylight-saving changes.
+    """
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * 86400 + _second_of_day(end) - _second_of_day(start)
+
+
 def floored_hours_between(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end`` rounded down (negative when end is earlier)."""
-    seconds = F.timestamp_diff("SECOND", start, end)
+    seconds = wallclock_seconds_between(start, end)
     return F.floor(seconds / F.lit(3600)).cast("bigint")
 
 
 def floored_days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end`` rounded down."""
-    seconds = F.timestamp_diff("SECOND", start, end)
+    seconds = wallclock_seconds_between(start, end)
     return F.floor(seconds / F.lit(86400)).cast("bigint")
 
 
+def wallclock(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (no time zone involved)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def month_start(value: Column) -> Column:
     """First day of the month of a date or timestamp, as a date."""
     return F.trunc(F.to_date(value), "month")

@@ -18,6 +18,7 @@ from deskpulse.config import (
     CLOSED,
     NO_DEPARTMENT,
 )
+from deskpulse.functions.timestamps import wallclock
 from deskpulse.functions import (
     floored_days_between,
     floored_hours_between,
@@ -91,7 +92,7 @@ AGE_BANDS = (("0-7", 7), ("8-30", 30), ("31-90", 90), ("91-365", 365))
 
 def backlog_aging(incidents: DataFrame, as_of: _dt.datetime = _dt.datetime(2021, 1, 1)) -> DataFrame:
     """Backlog rows by priority and age band (whole days before ``as_of``)."""
-    age = floored_days_between(F.col("creation_tstamp"), F.lit(as_of).cast("timestamp_ntz"))
+    age = floored_days_between(F.col("creation_tstamp"), wallclock(as_of))
     band = None
     for label, upper in AGE_BANDS:
         band = (F.when if band is None else band.when)(age <= upper, F.lit(label))
@@ -253,7 +254,7 @@ def sla_policy_whatif(incidents: DataFrame,
 
 def current_backlog(incidents: DataFrame, as_of: _dt.datetime = _dt.datetime(2024, 1, 1)) -> DataFrame:
     """Incidents still in backlog, hours open at ``as_of`` and whether they exceed the SLA."""
-    hours_open = floored_hours_between(F.col("creation_tstamp"), F.lit(as_of).cast("timestamp_ntz"))
+    hours_open = floored_hours_between(F.col("creation_tstamp"), wallclock(as_of))
     return incidents.where(F.col("backlog_indicator") == BACKLOG).select(
         "incident_code", "customer_company_group", "priority", "department_name",
         "creation_tstamp", hours_open.alias("hours_open"), "sla_threshold",

@@ -145,3 +145,19 @@ def test_calendar_join_gives_computed_buckets(spark):
              dashboard.priority_trend(daily, request, calendar)),
         ):
             assert sorted(map(tuple, computed.collect())) == sorted(map(tuple, joined.collect())), grain
+
+
+def test_hours_do_not_depend_on_session_time_zone(spark):
+    from deskpulse.functions import floored_hours_between
+
+    # Both spans cross a daylight-saving change in Europe/Madrid (made-up times).
+    rows = [(dt.datetime(2021, 3, 28, 1, 30), dt.datetime(2021, 3, 28, 3, 30)),
+            (dt.datetime(2021, 10, 31, 1, 30), dt.datetime(2021, 10, 31, 3, 29))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+        got = [r[0] for r in df.select(floored_hours_between(F.col("a"), F.col("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [2, 1]
