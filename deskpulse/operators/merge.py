@@ -55,7 +55,7 @@ def upsert_incident_table(store: DataFrame, updates: DataFrame) -> DataFrame:
     new_rows = updates.select(*INCIDENT_TABLE_COLUMNS)
     kept = store.select(*INCIDENT_TABLE_COLUMNS).join(
         bounded_broadcast(new_rows.select("incident_code")), "incident_code", "left_anti")
-    return kept.unionByName(new_rows)
+    return kept.unionByName(new_rows).select(*INCIDENT_TABLE_COLUMNS)
 
 
 def incident_merge_actions(store: DataFrame, updates: DataFrame) -> DataFrame:
@@ -106,4 +106,4 @@ def upsert_daily_table(store: DataFrame, updates: DataFrame) -> DataFrame:
     new_rows = updates.select(*DAILY_TABLE_COLUMNS)
     kept = store.select(*DAILY_TABLE_COLUMNS).join(
         bounded_broadcast(new_rows.select(*DAILY_KEY)), list(DAILY_KEY), "left_anti")
-    return kept.unionByName(new_rows)
+    return kept.unionByName(new_rows).select(*DAILY_TABLE_COLUMNS)

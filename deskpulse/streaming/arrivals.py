@@ -176,8 +176,9 @@ class ReportBatchWriter:
 
     def __init__(self, layout: StreamLayout, sheet_rows: DataFrame, org_map_rows: DataFrame,
                  incident_seed: DataFrame, daily_seed: DataFrame, snapshot: bool = True,
-                 keep_snapshots: int = 2):
+                 keep_snapshots: int = 2, snapshot_every: int = 1):
         self.layout = layout
+        self.snapshot_every = max(1, snapshot_every)
         self.keep_snapshots = max(1, keep_snapshots)
         self._written: list[str] = []
         self.sheet_rows = sheet_rows
@@ -202,7 +203,7 @@ class ReportBatchWriter:
         daily_log_rows(prepared.daily(), batch_id).write.mode("append").parquet(
             self.layout.daily_log)
         release_persisted()
-        if self.snapshot:
+        if self.snapshot and batch_id % self.snapshot_every == 0:
             # A fresh folder per attempt: a replayed batch writes an equal snapshot beside it.
             folder = f"{self.layout.snapshots}/batch={batch_id:010d}-{uuid.uuid4().hex}"
             write_daily_table(current_daily_table(spark, self.layout, self.daily_seed),
@@ -226,13 +227,19 @@ def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLay
                         sheet_rows: DataFrame, org_map_rows: DataFrame,
                         incident_seed: DataFrame, daily_seed: DataFrame,
                         available_now: bool = True, files_per_batch: int | None = None,
-                        processing_time: str | None = None, snapshot: bool = True) -> StreamingQuery:
+                        processing_time: str | None = None, snapshot: bool = True,
+                        snapshot_every: int = 1) -> StreamingQuery:
     """Start the ingest stream over listing rows landing in ``landing_dir``.
 
     ``available_now`` processes everything landed so far and stops (a
     scheduled run); otherwise ``processing_time`` sets the trigger interval.
     The checkpoint lives in ``layout.checkpoint``; restarting with the same
     layout resumes after the last committed batch.
+
+    Every batch appends its changes to the update logs, which already define
+    the current tables (:func:`current_incident_table`); a full snapshot is
+    written every ``snapshot_every`` batches.  A large table wants a larger
+    interval, since a snapshot rewrites the whole table.
     """
     reader = spark.readStream.schema(REPORT_FILES_SCHEMA)
     if files_per_batch:
@@ -241,7 +248,7 @@ def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLay
     writer = (
         arrivals.writeStream
         .foreachBatch(ReportBatchWriter(layout, sheet_rows, org_map_rows, incident_seed,
-                                        daily_seed, snapshot))
+                                        daily_seed, snapshot, snapshot_every=snapshot_every))
         .option("checkpointLocation", layout.checkpoint)
     )
     if available_now:
@@ -252,10 +259,14 @@ def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLay
 
 
 def read_stream_tables(spark: SparkSession, layout: StreamLayout, incident_seed: DataFrame,
-                       daily_seed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The incident and daily tables as of the newest snapshot (or computed from the logs)."""
-    incidents_path = latest_snapshot(spark, layout, "incident_table")
-    daily_path = latest_snapshot(spark, layout, "daily_table")
+                       daily_seed: DataFrame, from_snapshot: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The incident and daily tables: the newest snapshot, or computed from the logs.
+
+    Snapshots may lag the logs when written every few batches; with
+    ``from_snapshot=False`` the tables are computed from the full logs.
+    """
+    incidents_path = latest_snapshot(spark, layout, "incident_table") if from_snapshot else None
+    daily_path = latest_snapshot(spark, layout, "daily_table") if from_snapshot else None
     incidents = (read_incident_table(spark, incidents_path) if incidents_path
                  else current_incident_table(spark, layout, incident_seed))
     daily = (read_daily_table(spark, daily_path) if daily_path
