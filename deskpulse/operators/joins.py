@@ -6,10 +6,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a dimension may have to be broadcast.  The dimensions joined here
-# are narrow (a few short columns), so this stays far below executor memory.
+# Most rows and estimated bytes a dimension may have to be broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 BROADCAST_ROWS_CONF = "deskpulse.broadcast.maxRows"
+BROADCAST_BYTES_CONF = "deskpulse.broadcast.maxBytes"
+
+# Bytes per value when estimating a row's width from its schema (variable-size
+# types are assumed).
+_WIDTHS = {
+    "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4,
+    "long": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16,
+    "string": 48, "binary": 64, "array": 128, "map": 128, "struct": 64,
+}
 
 
 # DataFrames this library persisted for reuse within a job, released by release_persisted().
@@ -29,9 +38,21 @@ def release_persisted() -> None:
         _PERSISTED.pop().unpersist(blocking=False)
 
 
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough width of one row from its schema (fixed-size types exact, others assumed)."""
+    width = 16
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        width += _WIDTHS.get(name, 8)
+    return width
+
+
 def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+    """Most rows of ``df`` to broadcast: the row cap, lowered so the estimated bytes fit too."""
+    conf = df.sparkSession.conf
+    rows = int(conf.get(BROADCAST_ROWS_CONF, None) or DEFAULT_BROADCAST_ROWS)
+    max_bytes = int(conf.get(BROADCAST_BYTES_CONF, None) or DEFAULT_BROADCAST_BYTES)
+    return max(1, min(rows, max_bytes // estimated_row_bytes(df)))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
