@@ -19,7 +19,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    name: str = "rank", salt_buckets: int = 64, salt_of: Column | None = None) -> DataFrame:
+                    name: str = "rank", salt_buckets: int = 256, salt_of: Column | None = None) -> DataFrame:
     """Best ``k`` rows of every group by ``order``, numbered 1..k in ``name``.
 
     Selection runs in two rounds so that a group holding a large share of the
