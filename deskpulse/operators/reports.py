@@ -31,7 +31,6 @@ from deskpulse.config import (
     REPORT_SHEETS,
 )
 from deskpulse.functions import (
-    cell,
     cleaned_cell,
     department_code,
     department_desc,
@@ -307,5 +306,5 @@ def daily_raised_summary(data_rows: DataFrame, keep_modified: bool = False) -> D
 __all__ = [
     "daily_raised_summary", "file_status", "incident_facts", "landing_incident_rows",
     "landing_raised_rows", "latest_report", "parse_last_modified", "promote_header",
-    "rejected_rows", "report_data_rows", "sheet_index", "valid_reports", "cell",
+    "rejected_rows", "report_data_rows", "sheet_index", "valid_reports",
 ]
