@@ -162,39 +162,48 @@ def daily_raised_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def incident_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per incident code: rows on each sheet and the first and last report listing it."""
     return audit.incident_lifecycle(_prepared(spark, tables_dir).data_rows)
 
 
 def reopened_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents a newer report shows in backlog after the latest report that closed them."""
     return audit.reopened_incidents(_prepared(spark, tables_dir).facts())
 
 
 def sheet_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents listed on both the closed and the backlog sheet of one report."""
     return audit.sheet_conflicts(_prepared(spark, tables_dir).data_rows)
 
 
 def repeated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of identical data rows within one sheet of a report."""
     return audit.repeated_rows(_prepared(spark, tables_dir).data_rows)
 
 
 def late_raised_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raised rows created in a month before their report's month."""
     return audit.late_raised_rows(_prepared(spark, tables_dir).data_rows)
 
 
 def daily_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily keys whose raised totals differ between reports, and the total kept."""
     return audit.daily_count_revisions(_prepared(spark, tables_dir).daily())
 
 
 def unmapped_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Department codes in the reports that the department map does not list."""
     prepared = _prepared(spark, tables_dir)
     return audit.unmapped_departments(prepared.facts(), prepared.org_map)
 
 
 def approx_distinct_incidents_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raised incidents per creation month."""
     return audit.approx_distinct_incidents_by_month(_prepared(spark, tables_dir).data_rows)
 
 
 def approx_top_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The department codes with the most fact rows, for skew monitoring."""
     return audit.heaviest_department_codes(_prepared(spark, tables_dir).facts())
 
 
