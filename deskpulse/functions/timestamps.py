@@ -15,22 +15,29 @@ def parse_day_first_timestamp(text: Column) -> Column:
     """``timestamp_ntz`` of a ``d/m/yyyy H:M`` text; null for any other text or an impossible time.
 
     The shape is checked once with a regular expression; the five numbers are
-    then taken from one split of the text, and an impossible date or time
-    gives null.
+    then cut out with plain substring searches (day before the first ``/``,
+    month between the slashes, year after the second, hour and minute around
+    the ``:`` after the last space), and an impossible date or time gives null.
     """
-    parts = F.split(text, "[/ :]+")
+    after_month = F.substring_index(text, "/", -1)
+    clock = F.substring_index(after_month, " ", -1)
     value = F.try_make_timestamp_ntz(
-        F.get(parts, 2).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 0).cast("int"),
-        F.get(parts, 3).cast("int"), F.get(parts, 4).cast("int"), F.lit(0),
+        F.substring(after_month, 1, 4).cast("int"),
+        F.substring_index(F.substring_index(text, "/", 2), "/", -1).cast("int"),
+        F.substring_index(text, "/", 1).cast("int"),
+        F.substring_index(clock, ":", 1).cast("int"),
+        F.substring_index(clock, ":", -1).cast("int"),
+        F.lit(0),
     )
     return F.when(text.rlike(DAY_FIRST_TIMESTAMP), value)
 
 
 def parse_day_first_date(text: Column) -> Column:
     """Date of a ``d/m/yyyy`` text; null for any other text or an impossible date."""
-    parts = F.split(text, "/")
     value = F.try_make_timestamp_ntz(
-        F.get(parts, 2).cast("int"), F.get(parts, 1).cast("int"), F.get(parts, 0).cast("int"),
+        F.substring_index(text, "/", -1).cast("int"),
+        F.substring_index(F.substring_index(text, "/", 2), "/", -1).cast("int"),
+        F.substring_index(text, "/", 1).cast("int"),
         F.lit(0), F.lit(0), F.lit(0),
     )
     return F.when(text.rlike(DAY_FIRST_DATE), F.to_date(value))

@@ -161,3 +161,32 @@ def test_hours_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [2, 1]
+
+
+def brute_date(text):
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", text) if text is not None else None
+    if not m:
+        return None
+    d, mo, y = map(int, m.groups())
+    try:
+        return dt.date(y, mo, d)
+    except ValueError:
+        return None
+
+
+date_texts = st.one_of(
+    st.builds(lambda d, m, y, pad, tail: f"{d:0{pad}d}/{m:0{pad}d}/{y}{tail}",
+              st.integers(0, 35), st.integers(0, 14), st.integers(1000, 2100), st.sampled_from([1, 2]),
+              st.sampled_from(["", " ", " 10:00", "x"])),
+    st.text(alphabet="0123456789/ ", max_size=12),
+)
+
+
+@SETTINGS
+@given(st.lists(date_texts, min_size=1, max_size=80))
+def test_date_parser_matches_brute_force(spark, texts):
+    from deskpulse.functions import parse_day_first_date
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_day_first_date(F.col("t"))).collect()]
+    assert got == [brute_date(t) for t in texts]
