@@ -214,6 +214,28 @@ def sla_compliance(incidents: DataFrame, request: DashboardRequest) -> DataFrame
                          "position")
 
 
+def sla_trend(incidents: DataFrame, request: DashboardRequest,
+              calendar: DataFrame | None = None) -> DataFrame:
+    """SLA met share per closing-time bucket for the request's closed incidents.
+
+    Buckets follow the request's grain over the resolution day; the share is
+    100 * met / distinct codes, 4 decimals half away from zero (null when none
+    met), numbered by bucket.
+    """
+    closed = closed_for_request(incidents, request).withColumn(
+        "_closed_day", F.to_date("resolution_tstamp"))
+    rows = with_bucket(closed, "_closed_day", request.resolved_grain, calendar)
+    grouped = rows.groupBy("bucket").agg(
+        F.count_distinct("incident_code").alias("closed_incidents"),
+        F.count_if(F.col("sla_met")).alias("met"),
+        F.count_if(~F.col("sla_met")).alias("missed"),
+    )
+    share = F.when(F.col("met") > 0, rounded_percent(F.col("met"), F.col("closed_incidents"), 4))
+    trend = number_rows(grouped.withColumn("met_pct", share), [F.col("bucket").asc_nulls_first()])
+    return trend.select("bucket", bucket_label(F.col("bucket")).alias("label"), "position",
+                        "closed_incidents", "met", "missed", "met_pct")
+
+
 def department_name_or_default(column: str = "department_name") -> Column:
     return F.coalesce(F.col(column), F.lit(NO_DEPARTMENT))
 

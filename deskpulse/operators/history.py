@@ -288,3 +288,21 @@ def export_incident_table(incidents: DataFrame) -> DataFrame:
         else F.col(c)
         for c in INCIDENT_TABLE_COLUMNS
     ])
+
+
+def department_mttr(incidents: DataFrame) -> DataFrame:
+    """Mean and largest hours to resolve per department and priority over closed incidents.
+
+    Shows which departments wait longest for a fix; a missing department is
+    ``No Department Specified``.  Means are rounded to 2 decimals half away
+    from zero.
+    """
+    rows = _closed(incidents).where(F.col("time_to_resolution").isNotNull())
+    grouped = rows.groupBy(department_name_or_default().alias("name"), "priority").agg(
+        F.count(F.lit(1)).alias("closed_incidents"),
+        F.sum("time_to_resolution").alias("_hours"),
+        F.max("time_to_resolution").alias("max_hours"),
+    )
+    return grouped.select("name", "priority", "closed_incidents",
+                          rounded_mean(F.col("_hours"), F.col("closed_incidents"), 2).alias("mttr"),
+                          "max_hours")

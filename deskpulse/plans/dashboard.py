@@ -60,6 +60,12 @@ def sla_compliance(spark: SparkSession, tables_dir: str,
     return panels.sla_compliance(_incidents(spark, tables_dir), request)
 
 
+def sla_trend(spark: SparkSession, tables_dir: str,
+              request: DashboardRequest = STANDARD_REQUEST) -> DataFrame:
+    """SLA met share per closing week (the request's grain) for the request."""
+    return panels.sla_trend(_incidents(spark, tables_dir), request)
+
+
 def department_trend(spark: SparkSession, tables_dir: str,
                      request: DashboardRequest = STANDARD_REQUEST) -> DataFrame:
     """Incidents opened per bucket and department."""

@@ -99,6 +99,11 @@ def resolution_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return history.resolution_hours_quantiles(_incidents(spark, tables_dir))
 
 
+def department_mttr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and largest hours to resolve per department and priority."""
+    return history.department_mttr(_incidents(spark, tables_dir))
+
+
 def calendar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day, week and month calendar spanning the stored incidents' creation days."""
     return calendar_for(_incidents(spark, tables_dir), "clean_date")
