@@ -190,3 +190,31 @@ def test_date_parser_matches_brute_force(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_day_first_date(F.col("t"))).collect()]
     assert got == [brute_date(t) for t in texts]
+
+
+def test_winners_with_one_code_holding_a_third_of_all_rows(spark):
+    # Made-up facts: code HOT appears in a third of the rows across many reports.
+    from deskpulse.config import INCIDENT_TABLE_COLUMNS
+
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for i in range(3000):
+        code = "HOT" if i % 3 == 0 else f"C{i % 97}"
+        rows.append((f"/r/{i % 40:02d}.xlsx", base + dt.timedelta(days=i % 40, seconds=i % 7), i,
+                     code, "closed" if i % 5 else "backlog", f"g{i}"))
+    facts = spark.createDataFrame(
+        rows, "path string, modified timestamp, row_idx bigint, incident_code string, "
+              "backlog_indicator string, customer_company_group string")
+    for column in INCIDENT_TABLE_COLUMNS:
+        if column not in facts.columns:
+            facts = facts.withColumn(column, F.lit(None).cast("string"))
+    got = {r["incident_code"]: (r["source_path"], r["customer_company_group"])
+           for r in merge.winning_incident_updates(facts).collect()}
+
+    def rank(r):
+        return (-r[1].timestamp(), r[0], 0 if r[4] == "closed" else 1, -r[2])
+
+    want = {}
+    for r in sorted(rows, key=rank):
+        want.setdefault(r[3], (r[0], r[5]))
+    assert got == want
