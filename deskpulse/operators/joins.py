@@ -70,16 +70,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return df
 
 
-def spread_if_undersplit(df: DataFrame, source: DataFrame) -> DataFrame:
+def spread_if_undersplit(df: DataFrame, source: DataFrame,
+                         key: tuple[str, ...] = ("path", "sheet", "row_idx")) -> DataFrame:
     """Spread ``df`` over the cluster's cores when its input ``source`` is read in fewer splits.
 
     A table stored as one or two large row groups is scanned by as many
     tasks, and the per-row parsing that follows would run in them alone.  In
-    that case the rows are dealt round-robin to as many partitions as there
-    are cores; a table already read in at least that many splits (the usual
-    case for large inputs) is left as it is, with no extra shuffle.
+    that case the rows are hash-partitioned on their unique ``key`` into as
+    many partitions as there are cores, which spreads even a single large
+    file evenly and is deterministic on retry without a pre-sort; a table
+    already read in at least that many splits (the usual case for large
+    inputs) is left as it is, with no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if source.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *key)
