@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,24 @@ def release_persisted() -> None:
         _PERSISTED.pop().unpersist(blocking=False)
 
 
+@contextmanager
+def persisted_scope():
+    """Release what jobs persisted inside the ``with`` block when it ends.
+
+    Jobs that return lazy DataFrames keep their small shared intermediates
+    (sheet index, file status, size-checked dimensions) in memory so that
+    using the result does not recompute them; a long-running application
+    wraps each use in this scope::
+
+        with persisted_scope():
+            rows = reports.file_load_summary(spark, tables).collect()
+    """
+    try:
+        yield
+    finally:
+        release_persisted()
+
+
 def estimated_row_bytes(df: DataFrame) -> int:
     """Rough width of one row from its schema (fixed-size types exact, others assumed)."""
     width = 16

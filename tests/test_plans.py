@@ -54,3 +54,13 @@ def test_month_filter_prunes_partitions_of_written_table(spark):
     lines = dashboard.opened_trend(table, request, "department")._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(month_year_opened" in lines
     assert "month_year_opened#" in lines and ">= 2019-07-01" in lines
+
+
+def test_persisted_scope_releases_what_jobs_persisted(spark):
+    from deskpulse.operators.joins import _PERSISTED, persisted_scope
+    from deskpulse.plans import reports as report_jobs
+
+    with persisted_scope():
+        report_jobs.validate_workbooks(spark, os.path.join(data_root(), "sf0.01")).collect()
+        assert _PERSISTED
+    assert not _PERSISTED
