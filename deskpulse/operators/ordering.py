@@ -7,15 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.operators.joins import keep
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based ``name`` column following ``order`` over the whole DataFrame.
 
-    Meant for finished panel results, whose size is bounded by the dashboard's
-    dimensions (time buckets x departments or causes), not by the data volume:
-    the numbering runs in one task.
+_ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above these bits
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add a 1-based ``name`` column following ``order`` (a total order) over the whole DataFrame.
+
+    The rows are sorted with Spark's range-partitioned sort, so no task holds
+    more than its range.  ``monotonically_increasing_id`` then tags each row
+    with its partition and its place in the partition; the rows per
+    partition (one number per partition) give each partition's offset, and
+    the position is that offset plus the row's place.  The sorted rows are
+    kept for the run so both passes see the same partitions.
     """
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    tagged = keep(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
+    partition = F.shiftright(F.col("_row_id"), _ROW_BITS)
+    counts = sorted((r["p"], r["n"]) for r in tagged.groupBy(partition.alias("p")).agg(
+        F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for part, rows in counts:
+        offsets += [F.lit(part), F.lit(running)]
+        running += rows
+    offset = F.element_at(F.create_map(*offsets), partition) if offsets else F.lit(0)
+    place = F.col("_row_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return tagged.withColumn(name, (offset + place + 1).cast("int")).drop("_row_id")
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

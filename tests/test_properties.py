@@ -218,3 +218,15 @@ def test_winners_with_one_code_holding_a_third_of_all_rows(spark):
     for r in sorted(rows, key=rank):
         want.setdefault(r[3], (r[0], r[5]))
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-50, 50), st.text("pqr", max_size=3)), max_size=300, unique=True))
+def test_number_rows_matches_sorting(spark, rows):
+    from deskpulse.operators.ordering import number_rows
+
+    df = spark.createDataFrame(rows, "a int, b string").repartition(5)
+    got = sorted((r["a"], r["b"], r["position"]) for r in number_rows(
+        df, [F.col("a").desc(), F.col("b").asc()]).collect())
+    ordered = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert got == sorted((a, b, i) for i, (a, b) in enumerate(ordered, start=1))
