@@ -37,6 +37,21 @@ from deskpulse.functions import (
 from deskpulse.operators.joins import bounded_broadcast
 from deskpulse.operators.ordering import number_rows
 
+def numbered_or_keyed(df: DataFrame, order: list[Column], key: list[Column],
+                      numbered: bool) -> DataFrame:
+    """Number the panel rows by ``order``, or leave ``position`` null and keep the sort key.
+
+    ``key`` encodes ``order`` as an ascending struct (descending fields
+    negated); :func:`dashboard_payload` sorts by it and numbers the rows while
+    packing, which saves the numbering jobs when only the packed panels are
+    wanted.
+    """
+    if numbered:
+        return number_rows(df, order)
+    return df.withColumn("position", F.lit(None).cast("int")).withColumn(
+        "_order", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)]))
+
+
 # Calendar column holding each grain's bucket.
 CALENDAR_COLUMNS = {"day": "date", "week": "week_date", "month": "month_date"}
 
@@ -109,15 +124,15 @@ def kpi_summary(daily: DataFrame, request: DashboardRequest) -> DataFrame:
 
 
 def priority_trend(daily: DataFrame, request: DashboardRequest,
-                   calendar: DataFrame | None = None) -> DataFrame:
+                   calendar: DataFrame | None = None, numbered: bool = True) -> DataFrame:
     """Raised incidents per priority and time bucket, numbered by bucket."""
     rows = with_bucket(select_request(daily, "month_year", request), "clean_date",
                        request.resolved_grain, calendar)
     trend = rows.groupBy("bucket").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in PRIORITY_COUNT_COLUMNS])
-    trend = number_rows(trend, [F.col("bucket")])
+    trend = numbered_or_keyed(trend, [F.col("bucket")], [F.col("bucket")], numbered)
     return trend.select("bucket", bucket_label(F.col("bucket")).alias("clean_date"), "position",
-                        *PRIORITY_COUNT_COLUMNS)
+                        *PRIORITY_COUNT_COLUMNS, *([] if numbered else ["_order"]))
 
 
 def pack_series(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
@@ -203,15 +218,17 @@ def sla_shares(closed: DataFrame, keys: list[Column]) -> DataFrame:
         "_met", "_missed")
 
 
-def sla_compliance(incidents: DataFrame, request: DashboardRequest) -> DataFrame:
+def sla_compliance(incidents: DataFrame, request: DashboardRequest,
+                   numbered: bool = True) -> DataFrame:
     """SLA met and missed shares per priority, numbered by volume then priority."""
     shares = sla_shares(closed_for_request(incidents, request), [
         priority_label(F.col("priority")).alias("priority"),
         priority_rank(F.col("priority")).alias("priority_rank"),
     ])
-    shares = number_rows(shares, [F.col("total_incidents"), F.col("priority_rank")])
+    order = [F.col("total_incidents"), F.col("priority_rank")]
+    shares = numbered_or_keyed(shares, order, order, numbered)
     return shares.select("priority", "total_incidents", "SLA_met_vals", "SLA_not_met_vals",
-                         "position")
+                         "position", *([] if numbered else ["_order"]))
 
 
 def sla_trend(incidents: DataFrame, request: DashboardRequest,
@@ -241,7 +258,7 @@ def department_name_or_default(column: str = "department_name") -> Column:
 
 
 def opened_trend(incidents: DataFrame, request: DashboardRequest, by: str,
-                 calendar: DataFrame | None = None) -> DataFrame:
+                 calendar: DataFrame | None = None, numbered: bool = True) -> DataFrame:
     """Incidents opened per time bucket and department (``by='department'``) or cause.
 
     ``total_incidents`` counts distinct codes; the priority counts count rows.
@@ -253,19 +270,24 @@ def opened_trend(incidents: DataFrame, request: DashboardRequest, by: str,
                        request.resolved_grain, calendar)
     trend = rows.groupBy("bucket", name.alias("name")).agg(F.count_distinct("incident_code").alias("total_incidents"),
           *priority_counts(F.col("priority")))
-    trend = number_rows(trend, [F.col("bucket"), F.col("name").asc_nulls_first()])
+    trend = numbered_or_keyed(trend, [F.col("bucket"), F.col("name").asc_nulls_first()],
+                              [F.col("bucket"), F.col("name")], numbered)
     return trend.select("bucket", bucket_label(F.col("bucket")).alias("clean_date"), "name",
-                        "total_incidents", "position", *PRIORITY_COUNT_COLUMNS)
+                        "total_incidents", "position", *PRIORITY_COUNT_COLUMNS,
+                        *([] if numbered else ["_order"]))
 
 
-def opened_totals(trend: DataFrame, drop_null_name: bool = False) -> DataFrame:
+def opened_totals(trend: DataFrame, drop_null_name: bool = False,
+                  numbered: bool = True) -> DataFrame:
     """Trend rows summed over buckets per name, numbered largest first then by name."""
     rows = trend.where(F.col("name").isNotNull()) if drop_null_name else trend
     totals = rows.groupBy("name").agg(
         F.sum("total_incidents").cast("bigint").alias("total_incidents"),
         *[F.sum(c).cast("bigint").alias(c) for c in PRIORITY_COUNT_COLUMNS])
-    totals = number_rows(totals, [F.col("total_incidents").desc(), F.col("name").asc()])
-    return totals.select("name", "total_incidents", "position", *PRIORITY_COUNT_COLUMNS)
+    totals = numbered_or_keyed(totals, [F.col("total_incidents").desc(), F.col("name").asc()],
+                               [-F.col("total_incidents"), F.col("name")], numbered)
+    return totals.select("name", "total_incidents", "position", *PRIORITY_COUNT_COLUMNS,
+                         *([] if numbered else ["_order"]))
 
 
 NO_CAUSE = "No Cause Specified"
@@ -292,22 +314,37 @@ PANEL_NAMES = (
 )
 
 
-def dashboard_panels(incidents: DataFrame, daily: DataFrame, request: DashboardRequest) -> dict:
-    """All eight panels of one request, as lazy DataFrames keyed by panel name."""
-    department = opened_trend(incidents, request, "department")
-    cause = opened_trend(incidents, request, "cause")
+def dashboard_panels(incidents: DataFrame, daily: DataFrame, request: DashboardRequest,
+                     numbered: bool = True) -> dict:
+    """All eight panels of one request, as DataFrames keyed by panel name.
+
+    With ``numbered=False`` the ordered panels carry their sort key instead
+    of a position, for :func:`dashboard_payload` to number while packing.
+    """
+    department = opened_trend(incidents, request, "department", numbered=numbered)
+    cause = opened_trend(incidents, request, "cause", numbered=numbered)
     return {
         "summary_data": kpi_summary(daily, request),
-        "raised_TS_prio": priority_trend(daily, request),
+        "raised_TS_prio": priority_trend(daily, request, numbered=numbered),
         "mttr_data": mttr_panel(mttr_by_priority(incidents, request)),
-        "mttr_perc": sla_compliance(incidents, request),
+        "mttr_perc": sla_compliance(incidents, request, numbered=numbered),
         "department_raised_TS": department,
-        "department_raised_total": opened_totals(department),
+        "department_raised_total": opened_totals(department.drop("_order") if not numbered else department,
+                                                 numbered=numbered),
         "cause_raised_TS": cause,
-        "cause_raised_total": opened_totals(cause, drop_null_name=True),
+        "cause_raised_total": opened_totals(cause.drop("_order") if not numbered else cause,
+                                            drop_null_name=True, numbered=numbered),
     }
 
 
+def _unpacker(columns: list[str], keyed: bool):
+    """Element function for ``transform``: the packed record, numbered by index when keyed."""
+    if not keyed:
+        return lambda x: x["r"]
+    return lambda x, i: F.struct(*[
+        (i + 1).cast("int").alias(c) if c == "position" else x["r"][c].alias(c) for c in columns])
+
+
 def dashboard_payload(panels: dict) -> DataFrame:
     """One row per panel: ``panel, position, rows, payload`` with the panel's rows as JSON.
 
@@ -316,16 +353,22 @@ def dashboard_payload(panels: dict) -> DataFrame:
     packed = []
     for position, name in enumerate(PANEL_NAMES, start=1):
         df = panels[name]
-        order = "position" if "position" in df.columns else None
-        record = F.struct(*[F.col(c) for c in df.columns])
-        sort_key = F.col(order) if order else F.lit(0)
+        columns = [c for c in df.columns if c != "_order"]
+        if "_order" in df.columns:
+            sort_key = F.col("_order")
+        elif "position" in df.columns:
+            sort_key = F.col("position")
+        else:
+            sort_key = F.lit(0)
+        record = F.struct(*[F.col(c) for c in columns])
         rows = df.agg(
             F.count(F.lit(1)).alias("rows"),
             F.sort_array(F.collect_list(F.struct(sort_key.alias("_o"), record.alias("r")))).alias("_l"),
         )
+
         packed.append(rows.select(
             F.lit(name).alias("panel"), F.lit(position).alias("position"), "rows",
-            F.to_json(F.transform("_l", lambda x: x["r"]),
+            F.to_json(F.transform("_l", _unpacker(columns, "_order" in df.columns)),
                       {"ignoreNullFields": "false"}).alias("payload")))
     result = packed[0]
     for df in packed[1:]:

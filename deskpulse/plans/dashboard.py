@@ -106,4 +106,4 @@ def dashboard(spark: SparkSession, tables_dir: str,
               request: DashboardRequest = STANDARD_REQUEST) -> DataFrame:
     """All eight panels of a request, one row per panel with its rows as JSON."""
     return panels.dashboard_payload(panels.dashboard_panels(
-        _incidents(spark, tables_dir), _daily(spark, tables_dir), request))
+        _incidents(spark, tables_dir), _daily(spark, tables_dir), request, numbered=False))

@@ -103,8 +103,12 @@ def test_dashboard_payload_equals_its_panels(spark, folder):
     daily = read_table(spark, folder, "daily_store")
     request = dashboard_jobs.STANDARD_REQUEST
     panels = dashboard.dashboard_panels(incidents, daily, request)
+    keyed = dashboard.dashboard_panels(incidents, daily, request, numbered=False)
     payload = {r["panel"]: (r["rows"], json.loads(r["payload"]))
-               for r in dashboard.dashboard_payload(panels).collect()}
+               for r in dashboard.dashboard_payload(keyed).collect()}
+    numbered_payload = {r["panel"]: json.loads(r["payload"])
+                        for r in dashboard.dashboard_payload(panels).collect()}
+    assert {k: v[1] for k, v in payload.items()} == numbered_payload
     assert set(payload) == set(dashboard.PANEL_NAMES)
     for name, df in panels.items():
         rows = df.collect()
