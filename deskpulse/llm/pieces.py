@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # Text bytes handled at once; bounds the arrays a task holds besides its input.
 SLICE_BYTES = 8_000_000
 # Distinct pieces remembered by a worker before it starts afresh.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 1_000_000
 
 # Characters that some tokenizer treats as white space, beside the plain space.
 OTHER_SPACE = (r"\x{9}-\x{d}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
