@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.pieces import PieceValues, slices, split_pieces
+from deskpulse.llm.pieces import PieceValues, kept_in_worker, slices, split_pieces
 from deskpulse.llm.samples import bounded_sample, held_out
 from deskpulse.session import ship_packages
 from deskpulse.sources.tables import read_table
@@ -112,10 +111,12 @@ class LanguageModel:
         return total[ends] - total[ends - np.array(sizes, np.int64)]
 
 
-@lru_cache(maxsize=1)
-def _scorer(key: str, model: Broadcast) -> tuple[list[str], PieceValues]:
-    trees = LanguageModel(model.value)
-    return trees.languages, PieceValues(trees.bits)
+def _scorer(name: str, model: Broadcast) -> tuple[list[str], PieceValues]:
+    def build() -> tuple[list[str], PieceValues]:
+        trees = LanguageModel(model.value)
+        return trees.languages, PieceValues(trees.bits)
+
+    return kept_in_worker(("language", name), build)
 
 
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, dict[bytes, int]]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.pieces import slices, sum_per_text
+from deskpulse.llm.pieces import kept_in_worker, slices, sum_per_text
 from deskpulse.llm.words import mixed, run_hashes, split_words, word_hashes
 from deskpulse.session import new_run_dir, ship_packages
 from deskpulse.sources.tables import read_table
@@ -46,7 +46,7 @@ def gram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     has its whole word sequence as its only n-gram, and none without words.
     """
     counts, distinct, index = split_words(pc.ascii_lower(texts))
-    hashes = word_hashes(distinct)[index] if len(distinct) else np.empty(0, np.uint64)
+    hashes = word_hashes(distinct)[0][index]
     starts = np.cumsum(counts) - counts
     short = (counts > 0) & (counts < words)
     runs = run_hashes(hashes, words)
@@ -81,6 +81,7 @@ def set_sketches(docs: DataFrame, words: int) -> DataFrame:
     limit = np.uint64(int(COUNTED * 2**64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker(("none",), lambda: None)
         for batch in batches:
             for rows, texts in slices(batch):
                 grams, sizes = gram_sets(texts, words)

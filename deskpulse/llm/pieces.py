@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once; bounds the arrays a task holds besides its input.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 # Distinct pieces remembered by a worker before it starts afresh.
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 500_000
 
 # Characters that some tokenizer treats as white space, beside the plain space.
 OTHER_SPACE = (r"\x{9}-\x{d}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
@@ -25,6 +25,19 @@ OTHER_SPACE = (r"\x{9}-\x{d}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
 IRREGULAR_SPACE = rf"^ | $| [ {OTHER_SPACE}]|[{OTHER_SPACE}] "
 
 
+# The one object that a worker process keeps between tasks: worker processes outlive a job, and
+# what an earlier operator remembered would otherwise take memory from the next one.
+_KEPT: dict[tuple, object] = {}
+
+
+def kept_in_worker(name: tuple, build: Callable[[], object]) -> object:
+    """The object called ``name``, built on first use; an object with another name is dropped."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = build()
+    return _KEPT[name]
+
+
 def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut a batch into row ranges of about :data:`SLICE_BYTES` of text; null texts become empty."""
     texts = batch.column(text).cast(pa.large_string()).fill_null("")

@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.pieces import slices, sum_per_text
+from deskpulse.llm.pieces import kept_in_worker, slices, sum_per_text
 from deskpulse.llm.words import mixed, run_hashes, runs_inside, split_words, word_hashes
 from deskpulse.session import new_run_dir, ship_packages
 from deskpulse.sources.tables import read_table
@@ -47,8 +47,7 @@ class Slice:
         self.rows = pa.ipc.open_stream(content).read_next_batch()
         texts = self.rows.column("text").cast(pa.large_string()).fill_null("")
         self.counts, self.distinct, self.index = split_words(texts)
-        self.hashes = word_hashes(self.distinct)[self.index] if len(self.index) else np.empty(0, np.uint64)
-        self.second = word_hashes(self.distinct, 1)[self.index] if len(self.index) else self.hashes
+        self.hashes, self.second = word_hashes(self.distinct)[:, self.index]
         self.owner = np.repeat(np.arange(len(self.counts)), self.counts)
         self.keys = self.rows.column("key").fill_null(LAST_KEY).to_numpy(zero_copy_only=False)
 
@@ -241,6 +240,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def each(step: Callable[..., pa.RecordBatch]):
         """Apply ``step`` to every packed slice and the answers beside it."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            kept_in_worker(("none",), lambda: None)
             for batch in batches:
                 for i in range(batch.num_rows):
                     row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}

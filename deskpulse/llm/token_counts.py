@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.pieces import PieceCoder, lead_space, slices, sum_per_text
+from deskpulse.llm.pieces import PieceCoder, kept_in_worker, lead_space, slices, sum_per_text
 from deskpulse.llm.tokenizers_io import broadcast_file, piece_model, tokenizer_path
 from deskpulse.session import ship_packages
 from deskpulse.sources.tables import read_table
@@ -90,11 +89,13 @@ class MergeCounter:
         return total
 
 
-@lru_cache(maxsize=2)
 def _counter(content: bytes) -> PieceCoder:
-    count = MergeCounter(content).count
-    return PieceCoder(lambda texts: [[count(t.replace(" ", SPACE))] for t in texts], spaced=True,
-                      irregular=f"{JOINED_SPACES}|{SPACE} ")
+    def build() -> PieceCoder:
+        count = MergeCounter(content).count
+        return PieceCoder(lambda texts: [[count(t.replace(" ", SPACE))] for t in texts], spaced=True,
+                          irregular=f"{JOINED_SPACES}|{SPACE} ")
+
+    return kept_in_worker(("counts", content), build)
 
 
 def count_tokens(texts: pa.Array, content: bytes):

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from pathlib import Path
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from deskpulse.llm.pieces import PieceCoder, kept_in_worker
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
@@ -20,7 +21,6 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-@lru_cache(maxsize=4)
 def json_tokenizer(content: bytes):
     """A ``tokenizers`` tokenizer from the bytes of its JSON file."""
     from tokenizers import Tokenizer
@@ -29,20 +29,20 @@ def json_tokenizer(content: bytes):
     return Tokenizer.from_buffer(content)
 
 
-@lru_cache(maxsize=4)
-def json_coder(content: bytes, spaced: bool):
+def json_coder(content: bytes, spaced: bool) -> PieceCoder:
     """A piecewise coder over a JSON tokenizer, shared by the tasks of a worker process."""
-    from deskpulse.llm.pieces import PieceCoder
 
-    tokenizer = json_tokenizer(content)
+    def build() -> PieceCoder:
+        tokenizer = json_tokenizer(content)
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return PieceCoder(encode, spaced)
 
-    return PieceCoder(encode, spaced)
+    return kept_in_worker(("json", content, spaced), build)
 
 
-@lru_cache(maxsize=4)
 def piece_model(content: bytes):
     """A ``sentencepiece`` processor from the bytes of its model file."""
     import sentencepiece

@@ -26,12 +26,12 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     return sum_per_text(filled.astype(np.int64), counts), coded.dictionary, index[filled]
 
 
-def word_hashes(words: pa.Array, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each word."""
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """Two independent 64-bit hashes of each word, as two rows."""
     import xxhash
 
-    digest = xxhash.xxh3_64_intdigest
-    return np.fromiter((digest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
+    digests = b"".join(map(xxhash.xxh3_128_digest, words.to_pylist()))
+    return np.ascontiguousarray(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
