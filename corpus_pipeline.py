@@ -19,24 +19,28 @@ from deskpulse.sources.tables import read_table
 SURE_LANGUAGE = 0.5
 
 
-def _as_rows(docs: DataFrame) -> DataFrame:
-    """Each row as one value beside its text, so that a text operator hands it on without a join."""
-    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text and all other columns as one value, which a text operator hands on without a join."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("rest"), "text")
+
+
+def _unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*("text" if c == "text" else F.col("rest").getField(c).alias(c) for c in columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxic passage, as learned from the labelled ones."""
     labels = read_table(spark, sf_dir, "labels").filter(~held_out())
     model = toxicity.train(docs.filter(~held_out()), labels)
-    return toxicity.score_texts(_as_rows(docs), model, key="row").filter(
-        F.col("score") < toxicity.TOXIC_FROM).select("row.*")
+    scored = toxicity.score_texts(_packed(docs), model, key="rest")
+    return _unpacked(scored.filter(F.col("score") < toxicity.TOXIC_FROM), docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no clear language."""
     model = language.train(docs.filter(~held_out()))
-    return language.identify(_as_rows(docs), model, key="row").filter(
-        F.col("score") >= SURE_LANGUAGE).select("row.*")
+    identified = language.identify(_packed(docs), model, key="rest")
+    return _unpacked(identified.filter(F.col("score") >= SURE_LANGUAGE), docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

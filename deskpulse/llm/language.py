@@ -134,7 +134,7 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
 
 def identify(docs: DataFrame, model: dict[str, dict[bytes, int]], key: str = "doc_id",
              text: str = "text") -> DataFrame:
-    """``key``, ``lang_pred`` and ``score`` (0 to 1) of every row of ``docs``.
+    """``key``, the text, ``lang_pred`` and ``score`` (0 to 1) of every row of ``docs``.
 
     The score is the winner's share of the likelihood of all languages, each per
     letter-sized unit of text.  A text that is null or has no letter, and any
@@ -159,13 +159,14 @@ def identify(docs: DataFrame, model: dict[str, dict[bytes, int]], key: str = "do
                     share[known] = 1 / np.exp2(-np.minimum(ahead, 1000)).sum(axis=1)
                 names = pa.array([*languages, UNDETERMINED])
                 yield pa.record_batch({
-                    "key": rows.column("key"),
+                    "key": rows.column("key"), "text": rows.column("text"),
                     "lang_pred": names.take(pa.array(np.where(known, best, len(languages)))),
                     "score": pa.array(share)})
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(score, f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key))
+            .mapInArrow(score, f"key {kind}, text string, lang_pred string, score double")
+            .withColumnsRenamed({"key": key, "text": text}))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import connected_components
-from deskpulse.llm.pieces import kept_in_worker, slices, sum_per_text
+from deskpulse.llm.pieces import forget_kept, slices, sum_per_text
 from deskpulse.llm.words import mixed, run_hashes, split_words, word_hashes
 from deskpulse.session import new_run_dir, ship_packages
 from deskpulse.sources.tables import read_table
@@ -81,7 +81,7 @@ def set_sketches(docs: DataFrame, words: int) -> DataFrame:
     limit = np.uint64(int(COUNTED * 2**64))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept_in_worker(("none",), lambda: None)
+        forget_kept()
         for batch in batches:
             for rows, texts in slices(batch):
                 grams, sizes = gram_sets(texts, words)

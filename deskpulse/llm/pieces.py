@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # Text bytes handled at once; bounds the arrays a task holds besides its input.
 SLICE_BYTES = 4_000_000
 # Distinct pieces remembered by a worker before it starts afresh.
-MEMO_PIECES = 500_000
+MEMO_PIECES = 300_000
 
 # Characters that some tokenizer treats as white space, beside the plain space.
 OTHER_SPACE = (r"\x{9}-\x{d}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
@@ -33,11 +33,17 @@ _KEPT: dict[tuple, object] = {}
 def kept_in_worker(name: tuple, build: Callable[[], object]) -> object:
     """The object called ``name``, built on first use; an object with another name is dropped."""
     if name not in _KEPT:
-        _KEPT.clear()
+        forget_kept()
         _KEPT[name] = build()
     return _KEPT[name]
 
 
+def forget_kept() -> None:
+    """Free what earlier operators kept; called by operators that keep nothing themselves."""
+    _KEPT.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut a batch into row ranges of about :data:`SLICE_BYTES` of text; null texts become empty."""
     texts = batch.column(text).cast(pa.large_string()).fill_null("")

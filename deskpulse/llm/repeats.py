@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.pieces import kept_in_worker, slices, sum_per_text
+from deskpulse.llm.pieces import forget_kept, slices, sum_per_text
 from deskpulse.llm.words import mixed, run_hashes, runs_inside, split_words, word_hashes
 from deskpulse.session import new_run_dir, ship_packages
 from deskpulse.sources.tables import read_table
@@ -240,7 +240,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def each(step: Callable[..., pa.RecordBatch]):
         """Apply ``step`` to every packed slice and the answers beside it."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            kept_in_worker(("none",), lambda: None)
+            forget_kept()
             for batch in batches:
                 for i in range(batch.num_rows):
                     row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}

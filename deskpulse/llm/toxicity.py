@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.pieces import slices
+from deskpulse.llm.pieces import MEMO_PIECES, forget_kept, slices
 from deskpulse.llm.samples import bounded_sample, held_out
 from deskpulse.session import ship_packages
 from deskpulse.sources.tables import read_table
@@ -202,7 +202,7 @@ def token_scores(counts: DataFrame) -> ToxicityModel:
 
 
 def score_texts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``significance``, ``score`` (0 to 1) and ``passages`` of every row of ``docs``.
+    """``key``, the text, ``significance``, ``score`` (0 to 1) and ``passages`` of every row of ``docs``.
 
     A passage has its first word's number, the number after its last word, and
     its significance; those that clean text would show by chance (below 0) are
@@ -213,6 +213,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text
     shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         model = shared.value
         memo: dict[str, float] = {}
         for batch in batches:
@@ -221,7 +222,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text
                 lists = pc.split_pattern(pc.utf8_trim(words, " "), " ")
                 coded = lists.flatten().dictionary_encode()
                 distinct = coded.dictionary.to_pylist()
-                if len(memo) > 500_000:
+                if len(memo) > MEMO_PIECES:
                     memo.clear()
                 memo.update((w, model.token_score(w)) for w in distinct if w not in memo)
                 values = np.fromiter(map(memo.__getitem__, distinct), float, len(distinct))
@@ -240,15 +241,15 @@ def score_texts(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text
                     passages.append([dict(zip(("start", "end", "significance"), r, strict=True))
                                      for r in rated if r[2] > 0])
                 yield pa.record_batch({
-                    "key": rows.column("key"), "significance": pa.array(best, pa.float64()),
+                    "key": rows.column("key"), "text": rows.column("text"), "significance": pa.array(best, pa.float64()),
                     "score": pa.array(map(model.probability, best), pa.float64()),
                     "passages": pa.array(passages, PASSAGES)})
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(score, f"key {kind}, significance double, score double, "
+            .mapInArrow(score, f"key {kind}, text string, significance double, score double, "
                                "passages array<struct<start: bigint, end: bigint, significance: double>>")
-            .withColumnRenamed("key", key))
+            .withColumnsRenamed({"key": key, "text": text}))
 
 
 PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("significance", pa.float64())]))
