@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first timestamp text: d/m/yyyy, one or more spaces, H:M, with 1-2 digit fields.
-DAY_FIRST_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) +([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_TIMESTAMP = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) +([0-9]{1,2}):([0-9]{1,2})\z"
 # Day-first date text: d/m/yyyy with nothing before or after.
-DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+DAY_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
 
 def parse_day_first_timestamp(text: Column) -> Column:
@@ -112,4 +112,5 @@ def iso_date_text(value: Column) -> Column:
 
 
 def iso_timestamp_text(value: Column) -> Column:
-    return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    """Text of a ``timestamp_ntz`` to the second, as stored: no time zone is involved."""
+    return F.substring(value.cast("string"), 1, 19)

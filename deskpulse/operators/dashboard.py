@@ -293,19 +293,36 @@ def opened_totals(trend: DataFrame, drop_null_name: bool = False,
 NO_CAUSE = "No Cause Specified"
 
 
+def distinct_labels(names: list[str], taken: tuple[str, ...]) -> list[str]:
+    """``names`` as column names: one that differs from an earlier one by case at most gets a number."""
+    used = {t.lower() for t in taken}
+    labels = []
+    for name in names:
+        label, number = name, 2
+        while label.lower() in used:
+            label, number = f"{name} ({number})", number + 1
+        used.add(label.lower())
+        labels.append(label)
+    return labels
+
+
 def opened_pivot(trend: DataFrame, names: list[str] | None = None, null_name: str = NO_CAUSE) -> DataFrame:
     """Wide trend: one row per bucket, one column per name, incidents opened (0 for gaps).
 
-    ``names`` fixes the columns; without it Spark discovers the distinct names
-    first.  A null name becomes ``null_name``.
+    ``names`` fixes the columns; without it the distinct names are found first,
+    in order.  A null name becomes ``null_name``.  Any text may be a name: see
+    :func:`distinct_labels` for names that can't be told apart as columns.
     """
     rows = trend.select("bucket", "clean_date",
                         F.coalesce(F.col("name"), F.lit(null_name)).alias("name"),
                         "total_incidents")
-    pivoted = rows.groupBy("bucket", "clean_date").pivot("name", names).agg(
-        F.sum("total_incidents"))
-    value_columns = [c for c in pivoted.columns if c not in ("bucket", "clean_date")]
-    return pivoted.fillna(0, subset=value_columns).orderBy("bucket")
+    if names is None:
+        names = sorted(r["name"] for r in rows.select("name").distinct().collect())
+    keys = ("bucket", "clean_date")
+    places = [f"c{i}" for i in range(len(names))]
+    pivoted = rows.groupBy(*keys).pivot("name", names).agg(F.sum("total_incidents")).toDF(*keys, *places)
+    filled = pivoted.fillna(0, subset=places) if places else pivoted
+    return filled.orderBy("bucket").toDF(*keys, *distinct_labels(names, keys))
 
 
 PANEL_NAMES = (

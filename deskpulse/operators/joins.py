@@ -34,9 +34,9 @@ def keep(df: DataFrame) -> DataFrame:
     return df
 
 
-def release_persisted() -> None:
-    """Unpersist everything :func:`keep` persisted (called when a job or micro-batch ends)."""
-    while _PERSISTED:
+def release_persisted(kept_before: int = 0) -> None:
+    """Unpersist what :func:`keep` persisted, but for the ``kept_before`` oldest of them."""
+    while len(_PERSISTED) > kept_before:
         _PERSISTED.pop().unpersist(blocking=False)
 
 
@@ -47,15 +47,16 @@ def persisted_scope():
     Jobs that return lazy DataFrames keep their small shared intermediates
     (sheet index, file status, size-checked dimensions) in memory so that
     using the result does not recompute them; a long-running application
-    wraps each use in this scope::
+    wraps each use in this scope, which leaves what was kept before it::
 
         with persisted_scope():
             rows = reports.file_load_summary(spark, tables).collect()
     """
+    kept_before = len(_PERSISTED)
     try:
         yield
     finally:
-        release_persisted()
+        release_persisted(kept_before)
 
 
 def estimated_row_bytes(df: DataFrame) -> int:
@@ -79,14 +80,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` as it is.
 
     The count runs on a persisted copy, so the rows are computed once for both
-    the check and the join.  Above the limit the join stays a shuffle join,
-    where adaptive execution splits skewed partitions.
+    the check and the join; each task counts its own rows.  Above the limit the
+    copy is given up and the join stays a shuffle join, where adaptive
+    execution splits skewed partitions.
     """
     limit = broadcast_limit(df) if max_rows is None else max_rows
-    df = keep(df)
-    rows = df.limit(limit + 1).count()
-    if rows <= limit:
-        return F.broadcast(df)
+    copy = keep(df)
+    if copy.count() <= limit:
+        return F.broadcast(copy)
+    _PERSISTED.remove(copy)
+    copy.unpersist()
     return df
 
 

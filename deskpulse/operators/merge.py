@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
 from deskpulse.functions import newest_report_key
-from deskpulse.operators.joins import bounded_broadcast
+from deskpulse.operators.joins import bounded_broadcast, keep
 
 INCIDENT_VALUE_COLUMNS = tuple(c for c in INCIDENT_TABLE_COLUMNS if c != "incident_code")
 DAILY_VALUE_COLUMNS = tuple(c for c in DAILY_TABLE_COLUMNS if c not in DAILY_KEY)
@@ -50,9 +50,10 @@ def upsert_incident_table(store: DataFrame, updates: DataFrame) -> DataFrame:
     A load usually touches far fewer codes than the table holds, so the
     updated codes are broadcast (after a size check) and the stored rows are
     filtered map-side; the table is shuffled only when the updates are too
-    many to broadcast.
+    many to broadcast.  The updates are kept, since both the filter and the
+    result need them.
     """
-    new_rows = updates.select(*INCIDENT_TABLE_COLUMNS)
+    new_rows = keep(updates.select(*INCIDENT_TABLE_COLUMNS))
     kept = store.select(*INCIDENT_TABLE_COLUMNS).join(
         bounded_broadcast(new_rows.select("incident_code")), "incident_code", "left_anti")
     return kept.unionByName(new_rows).select(*INCIDENT_TABLE_COLUMNS)
@@ -103,7 +104,7 @@ def winning_daily_updates(daily: DataFrame) -> DataFrame:
 
 def upsert_daily_table(store: DataFrame, updates: DataFrame) -> DataFrame:
     """Stored daily counts with updated keys replaced and new keys added (keys compare exactly)."""
-    new_rows = updates.select(*DAILY_TABLE_COLUMNS)
+    new_rows = keep(updates.select(*DAILY_TABLE_COLUMNS))
     kept = store.select(*DAILY_TABLE_COLUMNS).join(
         bounded_broadcast(new_rows.select(*DAILY_KEY)), list(DAILY_KEY), "left_anti")
     return kept.unionByName(new_rows).select(*DAILY_TABLE_COLUMNS)

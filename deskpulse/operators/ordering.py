@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.joins import keep
+from deskpulse.session import shared_dir
 
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above these bits
@@ -20,10 +20,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     more than its range.  ``monotonically_increasing_id`` then tags each row
     with its partition and its place in the partition; the rows per
     partition (one number per partition) give each partition's offset, and
-    the position is that offset plus the row's place.  The sorted rows are
-    kept for the run so both passes see the same partitions.
+    the position is that offset plus the row's place.  The tagged rows are
+    checkpointed to the shared folder, so both passes see the same partitions
+    whatever happens to caches and executors.
     """
-    tagged = keep(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
+    shared_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()).checkpoint()
     partition = F.shiftright(F.col("_row_id"), _ROW_BITS)
     counts = sorted((r["p"], r["n"]) for r in tagged.groupBy(partition.alias("p")).agg(
         F.count(F.lit(1)).alias("n")).collect())

@@ -81,25 +81,30 @@ def cause_trend(spark: SparkSession, tables_dir: str,
 def department_totals(spark: SparkSession, tables_dir: str,
                       request: DashboardRequest = STANDARD_REQUEST) -> DataFrame:
     """Departments ranked by incidents opened."""
-    return panels.opened_totals(department_trend(spark, tables_dir, request))
+    return panels.opened_totals(
+        panels.opened_trend(_incidents(spark, tables_dir), request, "department", numbered=False).drop("_order"))
 
 
 def cause_totals(spark: SparkSession, tables_dir: str,
                  request: DashboardRequest = STANDARD_REQUEST) -> DataFrame:
     """Causes ranked by incidents opened (the missing cause left out)."""
-    return panels.opened_totals(cause_trend(spark, tables_dir, request), drop_null_name=True)
+    return panels.opened_totals(
+        panels.opened_trend(_incidents(spark, tables_dir), request, "cause", numbered=False).drop("_order"),
+        drop_null_name=True)
 
 
 def department_pivot(spark: SparkSession, tables_dir: str,
                      request: DashboardRequest = STANDARD_REQUEST) -> DataFrame:
     """Wide department trend: a column per department."""
-    return panels.opened_pivot(department_trend(spark, tables_dir, request))
+    return panels.opened_pivot(
+        panels.opened_trend(_incidents(spark, tables_dir), request, "department", numbered=False))
 
 
 def cause_pivot(spark: SparkSession, tables_dir: str,
                 request: DashboardRequest = STANDARD_REQUEST) -> DataFrame:
     """Wide cause trend: a column per cause."""
-    return panels.opened_pivot(cause_trend(spark, tables_dir, request))
+    return panels.opened_pivot(
+        panels.opened_trend(_incidents(spark, tables_dir), request, "cause", numbered=False))
 
 
 def dashboard(spark: SparkSession, tables_dir: str,

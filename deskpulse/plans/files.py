@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.config import REPORT_SHEETS
 from deskpulse.plans.reports import IngestOutput, run_ingest
-from deskpulse.sources.tables import ReportInputs
+from deskpulse.sources.tables import ReportInputs, read_table
 from deskpulse.sources.workbooks import list_uploads, read_workbook_files, workbook_scan
 
 
@@ -39,3 +39,8 @@ def ingest_files(spark: SparkSession, reports_location: str, org_map_path: str,
     """Decode uploaded workbooks and load them into the incident and daily tables."""
     inputs = report_inputs_from_files(spark, reports_location, org_map_path)
     return run_ingest(spark, inputs, incident_store, daily_store, out_dir, only_latest)
+
+
+def uploaded_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheet rows of all workbooks stored as bytes in ``workbook_uploads``; damaged ones give none."""
+    return workbook_scan(read_table(spark, tables_dir, "workbook_uploads"))

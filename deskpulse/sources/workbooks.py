@@ -21,6 +21,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
@@ -148,8 +149,10 @@ def decode_workbook(path: str, content: bytes, sheets: Sequence[str] | None = No
                     first_only: bool = False) -> Iterator[tuple]:
     """``(path, sheet, row_idx, cells)`` for every row of the wanted sheets of one workbook.
 
-    ``first_only`` keeps only the workbook's first sheet.
+    ``first_only`` keeps only the workbook's first sheet.  A workbook that is
+    damaged anywhere in these sheets gives no rows at all.
     """
+    rows: list[tuple] = []
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         parts, shared, styles = _workbook_parts(zf)
@@ -162,9 +165,11 @@ def decode_workbook(path: str, content: bytes, sheets: Sequence[str] | None = No
                 continue
             with zf.open(part) as fh:
                 for row_idx, cells in _sheet_rows(fh, strings, date_styles):
-                    yield path, name, row_idx, cells
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError):
+                    rows.append((path, name, row_idx, cells))
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, ValueError, IndexError,
+            NotImplementedError):
         return
+    yield from rows
 
 
 _CHUNK_ROWS = 10_000
@@ -208,16 +213,6 @@ def workbook_scan(files: DataFrame, sheets: Sequence[str] | None = None,
                                                        SHEET_ROWS_SCHEMA)
 
 
-def file_listing(files: DataFrame) -> DataFrame:
-    """``path, modified, size_bytes`` of ``binaryFile`` rows, without reading their content.
-
-    The ``binaryFile`` source leaves out zero-byte files; :func:`list_uploads`
-    includes them.
-    """
-    return files.select("path", files.modificationTime.alias("modified"),
-                        files.length.alias("size_bytes"))
-
-
 def list_uploads(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:
     """``path, modified, size_bytes`` of every file under ``location``, empty files included.
 

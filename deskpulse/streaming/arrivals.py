@@ -17,8 +17,11 @@ one loses, a file landing twice changes nothing, and a replayed micro-batch
 so a report is applied however late it lands.  After each batch a snapshot of
 both tables is written to a new folder.
 
-Per-batch work is proportional to the files in the batch; the snapshot is a
-grouped aggregate over the logs, combined map-side per key.
+Each batch reads the sheet rows anew, with a filter on its own paths that the
+Parquet reader pushes down.  A file whose sheets are missing, because its rows
+land after its listing, is tried again with every later batch.  The snapshot
+rewrites both tables; it is a grouped aggregate over the logs, combined
+map-side per key, and can be made less often than every batch.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
 from deskpulse.functions import newest_report_key
 from deskpulse.operators import merge, reports
-from deskpulse.operators.joins import bounded_broadcast, release_persisted
+from deskpulse.operators.joins import bounded_broadcast, keep, release_persisted
 from deskpulse.plans.reports import prepare_reports
 from deskpulse.plans.tables import (
     read_daily_table,
@@ -43,6 +46,8 @@ from deskpulse.plans.tables import (
 )
 from deskpulse.sources.tables import ReportInputs
 
+# Most files of a batch whose paths are handed to the Parquet reader as a filter.
+PUSHED_PATHS = 500
 REPORT_FILES_SCHEMA = "path string, modified timestamp, size_bytes bigint"
 
 
@@ -161,8 +166,10 @@ def latest_snapshot(spark: SparkSession, layout: StreamLayout, table: str) -> st
         return None
     versions = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
     for version in reversed(versions):
-        marker = jvm.org.apache.hadoop.fs.Path(f"{layout.snapshots}/{version}/{table}/_SUCCESS")
-        if fs.exists(marker):
+        # Both tables must be complete, so that a reader never mixes two batches.
+        markers = [jvm.org.apache.hadoop.fs.Path(f"{layout.snapshots}/{version}/{name}/_SUCCESS")
+                   for name in ("incident_table", "daily_table")]
+        if all(fs.exists(marker) for marker in markers):
             return f"{layout.snapshots}/{version}/{table}"
     return None
 
@@ -174,14 +181,14 @@ def latest_snapshot(spark: SparkSession, layout: StreamLayout, table: str) -> st
 class ReportBatchWriter:
     """``foreachBatch`` handler: runs the ingest steps on one micro-batch of arrived files."""
 
-    def __init__(self, layout: StreamLayout, sheet_rows: DataFrame, org_map_rows: DataFrame,
+    def __init__(self, layout: StreamLayout, sheet_rows_path: str, org_map_rows: DataFrame,
                  incident_seed: DataFrame, daily_seed: DataFrame, snapshot: bool = True,
                  keep_snapshots: int = 2, snapshot_every: int = 1):
         self.layout = layout
         self.snapshot_every = max(1, snapshot_every)
         self.keep_snapshots = max(1, keep_snapshots)
         self._written: list[str] = []
-        self.sheet_rows = sheet_rows
+        self.sheet_rows_path = sheet_rows_path
         self.org_map_rows = org_map_rows
         self.incident_seed = incident_seed
         self.daily_seed = daily_seed
@@ -189,9 +196,11 @@ class ReportBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch.select("path", "modified", "size_bytes").dropDuplicates(["path"])
-        paths = files.select("path")
-        batch_rows = self.sheet_rows.join(bounded_broadcast(paths), "path", "left_semi")
+        listed = ["path", "modified", "size_bytes"]
+        waiting = current_file_status(spark, self.layout).where("status = 'missing_sheets'")
+        files = keep(batch.select(*listed).unionByName(waiting.select(*listed)).groupBy("path")
+                     .agg(F.max(F.struct("modified", "size_bytes")).alias("f")).select("path", "f.*"))
+        batch_rows = self._rows_of(files)
         prepared = prepare_reports(ReportInputs(files, batch_rows, self.org_map_rows),
                                    persist_rows=True)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -214,6 +223,14 @@ class ReportBatchWriter:
             self._written.append(folder)
             self._drop_old_snapshots(spark)
 
+    def _rows_of(self, files: DataFrame) -> DataFrame:
+        """Sheet rows of ``files``, from the rows that have landed by now."""
+        rows = files.sparkSession.read.parquet(self.sheet_rows_path)
+        paths = [r["path"] for r in files.select("path").limit(PUSHED_PATHS + 1).collect()]
+        if len(paths) <= PUSHED_PATHS:
+            return rows.where(F.col("path").isin(paths))
+        return rows.join(bounded_broadcast(files.select("path")), "path", "left_semi")
+
     def _drop_old_snapshots(self, spark: SparkSession) -> None:
         """Delete snapshots this writer wrote earlier in this run, keeping the newest few."""
         jvm = spark.sparkContext._jvm
@@ -224,13 +241,16 @@ class ReportBatchWriter:
 
 
 def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLayout,
-                        sheet_rows: DataFrame, org_map_rows: DataFrame,
+                        sheet_rows_path: str, org_map_rows: DataFrame,
                         incident_seed: DataFrame, daily_seed: DataFrame,
                         available_now: bool = True, files_per_batch: int | None = None,
                         processing_time: str | None = None, snapshot: bool = True,
                         snapshot_every: int = 1) -> StreamingQuery:
     """Start the ingest stream over listing rows landing in ``landing_dir``.
 
+    The decoded rows of the listed files land under ``sheet_rows_path``, before
+    or after their listing.
+
     ``available_now`` processes everything landed so far and stops (a
     scheduled run); otherwise ``processing_time`` sets the trigger interval.
     The checkpoint lives in ``layout.checkpoint``; restarting with the same
@@ -247,7 +267,7 @@ def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLay
     arrivals = reader.parquet(landing_dir)
     writer = (
         arrivals.writeStream
-        .foreachBatch(ReportBatchWriter(layout, sheet_rows, org_map_rows, incident_seed,
+        .foreachBatch(ReportBatchWriter(layout, sheet_rows_path, org_map_rows, incident_seed,
                                         daily_seed, snapshot, snapshot_every=snapshot_every))
         .option("checkpointLocation", layout.checkpoint)
     )
