@@ -35,7 +35,7 @@ WORDS = 4
 # Share of all n-grams whose owners are counted, as a fraction of 2**64.
 COUNTED = 0.3
 # Sets that one side of a tree join holds, and n-grams per tree node.
-BLOCK_SETS = 1000
+BLOCK_SETS = 200
 NODE_GRAMS = 32
 
 
@@ -119,7 +119,7 @@ class Node:
 
 
 def build_tree(sets: list[tuple[int, list[int]]], depth: int = 0) -> Node:
-    """Prefix tree of ``(key, ordered n-grams)``, which must be sorted by their n-grams."""
+    """Prefix tree of ``(key, n-grams in the global order)``, sorted so that equal beginnings are adjacent."""
     root = Node(smallest=min(len(g) for _, g in sets), largest=max(len(g) for _, g in sets))
     stack = [(root, sets, depth)]
     while stack:
@@ -175,7 +175,7 @@ def block_links(percent: int):
         first, second = table.column("i")[0].as_py(), table.column("j")[0].as_py()
         sides: dict[int, list] = {first: [], second: []}
         for key, block, grams in zip(*(table.column(c).to_pylist() for c in ("key", "block", "grams")), strict=True):
-            sides[block].append((key, [(g["owners"], g["gram"]) for g in grams]))
+            sides[block].append((key, grams))
         links = []
         if sides[first] and sides[second]:
             tree = build_tree(sorted(sides[first], key=lambda s: s[1]))
@@ -235,7 +235,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
               .withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
               .select("component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
-                      "key", "block", "grams"))
+                      "key", "block", F.transform("grams", lambda g: g["gram"]).alias("grams")))
     links = placed.groupBy("component", "i", "j").applyInArrow(block_links(percent), "a bigint, b bigint")
     linked = connected_components(links).withColumnRenamed("node", "digest")
 
