@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from deskpulse.session import shared_dir
 
 
+def _state(pairs: DataFrame) -> tuple:
+    """Number and digest of a set of pairs."""
+    return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) of every node in ``links`` (``a``, ``b``).
 
@@ -21,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
     pairs = (links.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .distinct().checkpoint())
-    state = None
+    state = _state(pairs)
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
@@ -32,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.struct(F.col("u"), F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))
         ).alias("p")).select("p.*").filter("u != v").distinct().checkpoint())
         # The pairs are settled once a round leaves the same set of them.
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        now = _state(pairs)
         if now == state:
             break
         state = now

@@ -7,9 +7,13 @@
 3. The remaining sets are ordered by one global order, rare n-grams first.  Two
    similar sets share an n-gram among the first few, which splits the sets into
    neighbourhoods, and large neighbourhoods into blocks.
-4. In each pair of blocks one side is stored in a prefix tree.  The sets of the
-   other side walk it once, sharing the partial overlap of common beginnings,
-   and leave a subtree when the lengths left can't reach the similarity.
+4. In a block the sets are stored in a prefix tree.  Each set walks it once,
+   sharing the partial overlap of common beginnings, and leaves a subtree when
+   the lengths left can't reach the similarity, or when it is already connected
+   to every set below.
+5. Large neighbourhoods are dealt to blocks twice, which connects most near
+   copies at a cost in proportion to their number.  After that only blocks that
+   aren't connected yet meet each other.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.llm.components import connected_components
@@ -34,8 +38,9 @@ PERCENT = 85
 WORDS = 4
 # Share of all n-grams whose owners are counted, as a fraction of 2**64.
 COUNTED = 0.3
-# Sets that one side of a tree join holds, and n-grams per tree node.
+# Sets and n-grams that one side of a tree join holds (about), and n-grams per tree node.
 BLOCK_SETS = 200
+BLOCK_GRAMS = 1_000_000
 NODE_GRAMS = 32
 
 
@@ -109,8 +114,10 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
 
 @dataclass
 class Node:
-    """A stretch of n-grams that the sets below share, and the range of those sets' sizes."""
+    """A stretch of n-grams that the sets below share, where those sets stand, and the range of their sizes."""
 
+    start: int
+    stop: int
     grams: frozenset = frozenset()
     smallest: int = 0
     largest: int = 0
@@ -118,45 +125,50 @@ class Node:
     below: list["Node"] = field(default_factory=list)
 
 
-def build_tree(sets: list[tuple[int, list[int]]], depth: int = 0) -> Node:
-    """Prefix tree of ``(key, n-grams in the global order)``, sorted so that equal beginnings are adjacent."""
-    root = Node(smallest=min(len(g) for _, g in sets), largest=max(len(g) for _, g in sets))
-    stack = [(root, sets, depth)]
+def build_tree(sets: list[list[int]]) -> Node:
+    """Prefix tree of n-gram lists in the global order, sorted so that equal beginnings are adjacent."""
+    root = Node(0, len(sets), smallest=min(map(len, sets)), largest=max(map(len, sets)))
+    stack = [(root, 0)]
     while stack:
-        node, own, at = stack.pop()
-        start = 0
-        while start < len(own):
-            key, grams = own[start]
+        node, at = stack.pop()
+        start = node.start
+        while start < node.stop:
+            grams = sets[start]
             if len(grams) == at:
-                node.ends.append(key)
+                node.ends.append(start)
                 start += 1
                 continue
             stop = start + 1
-            while stop < len(own) and own[stop][1][at] == grams[at]:
+            while stop < node.stop and sets[stop][at] == grams[at]:
                 stop += 1
-            group = own[start:stop]
-            last = group[-1][1]
+            last = sets[stop - 1]
             # Sorted sets share what the first and the last one share.
             end, most = at + 1, min(len(grams), len(last), at + NODE_GRAMS)
             while end < most and grams[end] == last[end]:
                 end += 1
-            sizes = [len(g) for _, g in group]
-            child = Node(frozenset(grams[at:end]), min(sizes), max(sizes))
+            sizes = [len(g) for g in sets[start:stop]]
+            child = Node(start, stop, frozenset(grams[at:end]), min(sizes), max(sizes))
             node.below.append(child)
-            stack.append((child, group, end))
+            stack.append((child, end))
             start = stop
     return root
 
 
-def similar_sets(tree: Node, grams: frozenset, percent: int) -> Iterator[int]:
-    """Keys of the sets in ``tree`` whose overlap with ``grams`` is at least ``percent`` of the union."""
+def similar_sets(tree: Node, grams: frozenset, percent: int, labels: np.ndarray, own: int) -> Iterator[int]:
+    """Places of the sets in ``tree`` whose overlap with ``grams`` is at least ``percent`` of the union.
+
+    Subtrees in which all ``labels`` equal ``own`` are left out; the caller may
+    change labels between two results.
+    """
     size = len(grams)
     stack = [(tree, 0, 0)]
     while stack:
         node, depth, overlap = stack.pop()
-        for key in node.ends:
-            if 100 * overlap >= percent * (size + depth - overlap):
-                yield key
+        if (labels[node.start:node.stop] == own).all():
+            continue
+        for place in node.ends:
+            if labels[place] != own and 100 * overlap >= percent * (size + depth - overlap):
+                yield place
         for child in node.below:
             if 100 * child.largest < percent * size or 100 * size < percent * child.smallest:
                 continue
@@ -169,25 +181,85 @@ def similar_sets(tree: Node, grams: frozenset, percent: int) -> Iterator[int]:
 
 
 def block_links(percent: int):
-    """Function for ``applyInArrow`` that joins the two blocks of a group through a prefix tree."""
+    """Function for ``applyInArrow`` that joins the sets of a block, or those of two blocks (``side`` 0 and 1).
+
+    Sets with the same ``label`` count as connected.  Gives the links that
+    connect further ones, enough to find every component.
+    """
 
     def join(table: pa.Table) -> pa.Table:
-        first, second = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        sides: dict[int, list] = {first: [], second: []}
-        for key, block, grams in zip(*(table.column(c).to_pylist() for c in ("key", "block", "grams")), strict=True):
-            sides[block].append((key, grams))
+        keys, names, sides, grams = (table.column(c).to_pylist() for c in ("key", "label", "side", "grams"))
+        order = sorted(range(len(keys)), key=lambda r: (sides[r], grams[r]))
+        stored = len(order) - sum(sides)
+        number = {name: i for i, name in enumerate(dict.fromkeys(names))}
+        labels = np.array([number[names[r]] for r in order])
         links = []
-        if sides[first] and sides[second]:
-            tree = build_tree(sorted(sides[first], key=lambda s: s[1]))
-            for key, grams in sides[second]:
-                links += [(key, other) for other in similar_sets(tree, frozenset(grams), percent)
-                          if other < key or (other != key and first != second)]
+        # Two blocks meet in full; within one, every set is stored and asks.
+        asking = range(stored, len(order)) if stored < len(order) else range(stored)
+        if stored:
+            tree = build_tree([grams[r] for r in order[:stored]])
+            for i in asking:
+                own = labels[i]
+                for place in similar_sets(tree, frozenset(grams[order[i]]), percent, labels, own):
+                    links.append((keys[order[i]], keys[order[place]]))
+                    labels[labels == labels[place]] = own
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
     return join
 
 
+def _parts() -> Column:
+    """Number of blocks that the sets of a group need."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_GRAMS)).cast("int")
+
+
+def _part(parts: str, *seed: str | Column) -> Column:
+    return F.pmod(F.xxhash64("key", *seed), F.col(parts)).cast("int")
+
+
+def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all sets that link, from ``key``, ``area`` and ``grams`` in the global order.
+
+    Only sets of one area are compared.
+    """
+    join, links = block_links(percent), "a bigint, b bigint"
+    areas = sets.groupBy("area").agg(_parts().alias("blocks"))
+    dealt = (sets.join(areas, "area")
+             .withColumn("deal", F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+             .select("area", "deal", _part("blocks", "deal").alias("block"), "key", F.col("key").alias("label"),
+                     F.lit(0).alias("side"), "grams"))
+    near = dealt.groupBy("area", "deal", "block").applyInArrow(join, links).checkpoint()
+    known = connected_components(near)
+
+    # Connected sets that fill a block stay among themselves, others share blocks; a unit is either.
+    labelled = (sets.join(areas.filter("blocks > 1"), "area").join(known, F.col("key") == F.col("node"), "left")
+                .select("area", "key", "grams", F.coalesce("component", "key").alias("label")))
+    groups = labelled.groupBy("area", "label").agg(_parts().alias("parts"), F.count("*").alias("n"),
+                                                   F.sum(F.size("grams")).alias("size"))
+    shared = groups.filter("parts = 1").groupBy("area").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SETS, F.sum("size") / BLOCK_GRAMS)).alias("bundles"))
+    groups = (groups.join(shared, "area", "left").withColumn("large", F.col("parts") > 1)
+              .withColumn("unit", F.when(F.col("large"), F.col("label"))
+                          .otherwise(F.pmod(F.xxhash64("label"), F.col("bundles")))))
+    units = groups.select("area", "large", "unit", "parts").distinct()
+    one, other = (units.select("area", F.struct("large", "unit").alias(name), F.col("parts").alias(f"{name}_parts"))
+                  for name in ("one", "other"))
+    meetings = (one.join(other, "area").filter("one < other or (one = other and not one.large)")
+                .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("one_parts") - 1)))
+                .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1))))
+    meeting = ["area", "one", "i", "other", "j"]
+    sides = meetings.select(*meeting, F.explode(F.when(F.col("one") == F.col("other"), F.array(
+        F.struct(F.lit(0).alias("side"), F.col("one").alias("unit"), F.col("i").alias("part")))).otherwise(F.array(
+            F.struct(F.lit(0).alias("side"), F.col("one").alias("unit"), F.col("i").alias("part")),
+            F.struct(F.lit(1).alias("side"), F.col("other").alias("unit"), F.col("j").alias("part"))))).alias("s"))
+    placed = (labelled.join(groups.select("area", "label", "parts", F.struct("large", "unit").alias("unit")),
+                            ["area", "label"]).withColumn("part", _part("parts")))
+    far = (placed.join(sides.select(*meeting, "s.*"), ["area", "unit", "part"])
+           .select(*meeting, "key", "label", "side", "grams").groupBy(*meeting).applyInArrow(join, links).checkpoint())
+    return connected_components(near.unionByName(far)) if far.count() else known
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
@@ -230,14 +302,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
              .filter("g.owners > 1").select("key", "g.gram"))
     meeting = heads.groupBy("gram").agg(F.min("key").alias("least"))
     near = connected_components(heads.join(meeting, "gram").select(F.col("key").alias("a"), F.col("least").alias("b")))
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n_blocks"))
-    placed = (ordered.join(near, ordered.key == near.node).join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")).cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-              .select("component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
-                      "key", "block", F.transform("grams", lambda g: g["gram"]).alias("grams")))
-    links = placed.groupBy("component", "i", "j").applyInArrow(block_links(percent), "a bigint, b bigint")
-    linked = connected_components(links).withColumnRenamed("node", "digest")
+    (ordered.join(near, ordered.key == near.node)
+     .select("key", F.col("component").alias("area"), F.transform("grams", lambda g: g["gram"]).alias("grams"))
+     .write.parquet(f"{path}/areas"))
+    linked = linked_sets(spark.read.parquet(f"{path}/areas"), percent).withColumnRenamed("node", "digest")
 
     grouped = classes.join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))

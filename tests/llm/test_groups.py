@@ -48,8 +48,22 @@ def smallest_reachable(links: dict[int, set[int]]) -> dict[int, int]:
     return found
 
 
-def test_ngram_groups_equal_all_pairs(spark):
-    texts = corpus()
+def edited_chain() -> list[str]:
+    """Made-up texts that each differ from the one before in a word or in a longer stretch."""
+    rnd = random.Random(9)
+    words = [f"c{rnd.randrange(9000)}" for _ in range(300)]
+    texts = []
+    for i in range(60):
+        for at in rnd.sample(range(300), 12 if i % 7 == 0 else rnd.randrange(1, 8)):
+            words[at] = f"e{i}x{at}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("block_sets", [ngram_join.BLOCK_SETS, 6])
+def test_ngram_groups_equal_all_pairs(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
+    texts = corpus() + edited_chain()
     sets = []
     for t in texts:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
