@@ -1,15 +1,16 @@
-"""Find near-duplicate vectors by sorted projection passes.
-
-Each pass hashes every vector to the signs of random projections and sorts all
-vectors by that bit string.  Similar vectors share long beginnings in many
-passes, so comparing each vector with a bounded window of neighbours finds
-them.  The links of all passes together form components; within a component,
-whose links may be many more than the windows saw, every vector's links are
-then counted exactly, block against block, without listing them.
+"""Find all near-duplicate vectors by a sorted projection.
+
+All vectors are projected onto the direction along which they spread most and
+cut, in that order, into blocks.  Two vectors are never closer together than
+their projections, so blocks further apart than a link reaches are skipped.
+All others are compared in full, block against block, which finds every link
+however crowded the vectors lie.  Links are counted, not listed; the work grows
+with the square of the number of vectors within reach.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,11 +24,15 @@ from deskpulse.session import new_run_dir, ship_packages
 from deskpulse.sources.tables import read_table
 
 SIMILARITY = 0.9
-PASSES = 32
-# Projections per pass, and neighbours compared on either side.
-BITS = 62
-NEIGHBOURS = 64
-BLOCK_VECTORS = 2000
+# Numbers in a block of vectors at most (about), and blocks at least.
+BLOCK_VALUES = 1 << 21
+LEAST_BLOCKS = 8
+# Cosines computed at a time.
+STRIP_VALUES = 1 << 22
+# Vectors from which the direction of the projection is taken; it affects speed only.
+SAMPLE_VECTORS = 2000
+# Projections are rounded to so many decimals, so that equal vectors have equal ones.
+DECIMALS = 6
 
 
 def unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,98 +54,123 @@ def unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True), usable
 
 
-def projected(vectors: DataFrame, passes: int) -> DataFrame:
-    """Every usable vector once per pass, with its sign bits as one number."""
+def widest_direction(vectors: pa.Array) -> np.ndarray:
+    """Direction of length 1 along which the usable ones of ``vectors`` spread most."""
+    rows, _ = unit_rows(vectors)
+    if not len(rows):
+        return np.zeros(rows.shape[1])
+    return np.linalg.eigh(np.atleast_2d(np.cov(rows, rowvar=False, ddof=0)))[1][:, -1]
+
+
+def projected(direction: np.ndarray):
+    """Function for ``mapInArrow``: usable vectors with their place along ``direction``."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, usable = unit_rows(batch.column("vector"))
-            own = batch.filter(pa.array(usable))
-            for number in range(passes if len(rows) else 0):
-                planes = np.random.default_rng(number).standard_normal((rows.shape[1], BITS))
-                signs = (rows @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
-                yield pa.record_batch({"pass": pa.array(np.full(len(rows), number, np.int32)), "bits": pa.array(signs),
-                                       "key": own.column("key"), "vector": own.column("vector")})
-
-    return vectors.mapInArrow(project, "pass int, bits bigint, key bigint, vector array<double>")
+            if len(rows):
+                yield batch.filter(pa.array(usable)).append_column("place", pa.array(np.round(rows @ direction, DECIMALS)))
 
+    return project
 
-def neighbour_links(least: float):
-    """Function for ``mapInArrow`` over sorted rows: a spanning forest of the links within each window."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, rows, passes = np.empty(0, np.int64), None, np.empty(0, np.int32)
-        for batch in batches:
-            new, usable = unit_rows(batch.column("vector"))
-            own = batch.filter(pa.array(usable))
-            keys = np.concatenate([keys, own.column("key").to_numpy()])
-            passes = np.concatenate([passes, own.column("pass").to_numpy()])
-            rows = new if rows is None else np.concatenate([rows, new])
-            parent = list(range(len(keys)))
-
-            def root(i: int) -> int:
-                while parent[i] != i:
-                    parent[i] = i = parent[parent[i]]
-                return i
-
-            links = []
-            for step in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
-                near = np.einsum("ij,ij->i", rows[:-step], rows[step:]) >= least
-                for i in np.flatnonzero(near & (passes[:-step] == passes[step:])).tolist():
-                    a, b = root(i), root(i + step)
-                    if a != b:
-                        parent[b] = a
-                        links.append((keys[i], keys[i + step]))
-            yield pa.record_batch({"a": pa.array([a for a, _ in links], pa.int64()),
-                                   "b": pa.array([b for _, b in links], pa.int64())})
-            keys, rows, passes = keys[-NEIGHBOURS:], rows[-NEIGHBOURS:], passes[-NEIGHBOURS:]
-
-    return link
-
-
-def block_counts(least: float):
-    """Function for ``applyInArrow``: links of every vector of two blocks to the other block, or within one."""
-
-    def count(table: pa.Table) -> pa.Table:
-        rows, usable = unit_rows(table.column("vector"))
-        keys = table.column("key").to_numpy()[usable]
-        side = table.column("block").to_numpy()[usable] == table.column("i")[0].as_py()
-        if table.column("i")[0].as_py() == table.column("j")[0].as_py():
-            links = (rows @ rows.T >= least).sum(axis=1) - 1
-        else:
-            near = rows[side] @ rows[~side].T >= least
-            links = np.empty(len(rows), np.int64)
-            links[side], links[~side] = near.sum(axis=1), near.sum(axis=0)
-        return pa.table({"key": pa.array(keys, pa.int64()), "n": pa.array(links, pa.int64())})
-
-    return count
+def with_blocks(placed: DataFrame, n_blocks: int, reach: float) -> DataFrame:
+    """Every vector once per pair of blocks (``i``, ``j``) to compare it in, with its own ``block``.
 
+    Blocks are ranges of ``place`` with about the same number of vectors; those
+    at a bound are dealt to the blocks on both sides.
+    """
+    bounds = placed.approxQuantile("place", [i / n_blocks for i in range(1, n_blocks)], 1 / (4 * n_blocks))
+    lows, highs = [-math.inf, *bounds], [*bounds, math.inf]
+    first = [next(i for i, high in enumerate(highs) if low - high <= reach) for low in lows]
+    last = [max(j for j, low in enumerate(lows) if low - high <= reach) for high in highs]
+    limits = F.array(*map(F.lit, bounds)).cast("array<double>")
+    below = F.size(F.filter(limits, lambda x: x < F.col("place")))
+    at = F.size(F.filter(limits, lambda x: x == F.col("place")))
+    return (placed.withColumn("block", (below + F.pmod(F.xxhash64("key"), at + 1)).cast("int"))
+            .withColumn("with", F.explode(F.sequence(F.get(F.array(*map(F.lit, first)), F.col("block")),
+                                                     F.get(F.array(*map(F.lit, last)), F.col("block")))))
+            .select(F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "key", "vector"))
+
+
+def block_links(least: float):
+    """Function for ``applyInArrow``: links between the vectors of two blocks, or within one.
+
+    Every vector with links comes with their number ``n`` and with ``other``,
+    one vector for all that these links connect.
+    """
 
-def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, passes: int = PASSES, key: str = "vec_id",
+    def compare(table: pa.Table) -> pa.Table:
+        rows, usable = unit_rows(table.column("vector"))
+        keys, block = (table.column(name).to_numpy()[usable] for name in ("key", "block"))
+        order = np.argsort(block, kind="stable")
+        rows, keys = rows[order], keys[order]
+        i, j = (table.column(name)[0].as_py() for name in ("i", "j"))
+        middle = np.count_nonzero(block == i)
+        # Single precision decides all but the cosines within its rounding error.
+        single, slack = rows.astype(np.float32), (rows.shape[1] + 4) * 2.0 ** -23
+        parent, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+
+        def roots(nodes: np.ndarray) -> np.ndarray:
+            found = parent[nodes]
+            while (parent[found] != found).any():
+                found = parent[found]
+            parent[nodes] = found
+            return found
+
+        step = max(1, STRIP_VALUES // max(1, len(rows)))
+        for start in range(0, middle, step):
+            end, beyond = min(start + step, middle), start if i == j else middle
+            cosines = single[start:end] @ single[beyond:].T
+            near = cosines >= least - slack
+            if i == j:
+                near[:, :end - start] = np.triu(near[:, :end - start], 1)
+            for row in np.flatnonzero(near.any(axis=1)).tolist():
+                others = np.flatnonzero(near[row])
+                unsure = cosines[row, others] < least + slack
+                sure = ~unsure
+                sure[unsure] = rows[others[unsure] + beyond] @ rows[start + row] >= least
+                others = others[sure] + beyond
+                links[others] += 1
+                links[start + row] += len(others)
+                joined = roots(np.append(others, start + row))
+                parent[joined] = joined.min()
+        linked = np.flatnonzero(links)
+        return pa.table({"key": pa.array(keys[linked], pa.int64()), "other": pa.array(keys[roots(linked)], pa.int64()),
+                         "n": pa.array(links[linked], pa.int64())})
+
+    return compare
+
+
+def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY, key: str = "vec_id",
                  vector: str = "embedding") -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` of every row of ``vectors``.
 
     Two vectors link if their cosine is at least ``similarity``; a component is
     named after its smallest key, which is the one kept.  Vectors that are null,
-    zero or not finite link with nothing.  Keys should be unique: rows that
-    repeat a key share its component and the sum of its links.
+    zero, not finite or of another length than most link with nothing.  Keys
+    should be unique: rows that repeat a key share its component and the sum of
+    its links.
     """
     spark = vectors.sparkSession
     ship_packages(spark)
-    rows = vectors.select(F.col(key).cast("bigint").alias("key"), F.col(vector).cast("array<double>").alias("vector"))
-    known = rows.filter("key is not null")
+    kind = "array<float>" if vectors.schema[vector].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(key).cast("bigint").alias("key"), F.col(vector).cast(kind).alias("vector"))
+    known = rows.filter("key is not null and size(vector) > 0").withColumn("width", F.size("vector"))
+    most = known.groupBy("width").count().orderBy(F.desc("count"), "width").first()
+    width, total = most or (1, 0)
+    known = known.filter(F.col("width") == width).drop("width")
+    sample = known.orderBy(F.xxhash64("key")).limit(SAMPLE_VECTORS).select("vector").toArrow()
+    placed = known.mapInArrow(projected(widest_direction(sample.column("vector"))),
+                              f"key bigint, vector {kind}, place double")
+    reach = math.sqrt(max(0.0, 2 - 2 * similarity)) + 10.0 ** (1 - DECIMALS)
+    blocks = with_blocks(placed, max(LEAST_BLOCKS, math.ceil(total * width / BLOCK_VALUES)), reach)
     path = new_run_dir(spark, "near_vectors")
-    (projected(known, passes).repartitionByRange("pass", "bits", "key").sortWithinPartitions("pass", "bits", "key")
-     .mapInArrow(neighbour_links(similarity), "a bigint, b bigint").write.parquet(path))
-    near = connected_components(spark.read.parquet(path))
-    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("n_blocks"))
-    placed = (known.join(near, known.key == near.node).join(blocks, "component")
-              .withColumn("block", F.pmod(F.xxhash64("key"), F.col("n_blocks")).cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-              .select("component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
-                      "block", "key", "vector"))
-    counts = (placed.groupBy("component", "i", "j").applyInArrow(block_counts(similarity), "key bigint, n bigint")
-              .groupBy("key").agg(F.sum("n").alias("n_links")))
+    (blocks.groupBy("i", "j").applyInArrow(block_links(similarity), "key bigint, other bigint, n bigint")
+     .write.parquet(path))
+    links = spark.read.parquet(path)
+    near = connected_components(links.select(F.col("key").alias("a"), F.col("other").alias("b")))
+    counts = links.groupBy("key").agg(F.sum("n").alias("n_links"))
     found = near.join(counts, near.node == counts.key).select("node", "component", "n_links")
     return rows.join(found, rows.key == found.node, "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),

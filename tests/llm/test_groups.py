@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,12 +107,39 @@ def test_vector_groups_equal_all_pairs(spark):
     want = smallest_reachable({i: set(np.flatnonzero(row).tolist()) for i, row in enumerate(close)})
     odd = [None, [0.0] * 16, [float("nan")] * 16, [float("inf")] * 16, [None] * 16]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(1000 + i, v) for i, v in enumerate(odd)]
-    got = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    assert near_vectors.near_vectors(table.filter("false")).count() == 0
+    got = near_vectors.near_vectors(table).collect()
     expected = {i: (int(close[i].sum()), want[i], want[i] == i) for i in range(len(vectors))}
     expected |= {1000 + i: (0, 1000 + i, True) for i in range(len(odd))}
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == expected
 
 
+def test_all_links_within_a_crowded_topic(spark, monkeypatch):
+    """Half of the vectors have a mutual cosine of about 0.7, which hides the few pairs above 0.9 among them."""
+    monkeypatch.setattr(near_vectors, "BLOCK_VALUES", 1 << 17, raising=False)
+    rng = np.random.default_rng(5)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=-1, keepdims=True)
+
+    spread = unit(rng.standard_normal((30_000, 64)))
+    spread[:15_000] = unit(0.7 ** 0.5 * unit(rng.standard_normal(64)) + 0.3 ** 0.5 * spread[:15_000])
+    aside = rng.standard_normal((1000, 64))
+    aside = unit(aside - (aside * spread[:1000]).sum(axis=1, keepdims=True) * spread[:1000])
+    vectors = np.concatenate([spread, 0.905 * spread[:1000] + (1 - 0.905 ** 2) ** 0.5 * aside])
+    links: dict[int, set[int]] = {i: set() for i in range(len(vectors))}
+    for start in range(0, len(vectors), 1000):
+        for a, b in np.argwhere(vectors[start:start + 1000] @ vectors.T >= 0.9).tolist():
+            if start + a != b:
+                links[start + a].add(b)
+    want = smallest_reachable(links)
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    got = near_vectors.near_vectors(spark.createDataFrame(table).repartition(8)).collect()
+    assert sum(map(len, links.values())) >= 2000
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (len(o), want[i]) for i, o in links.items()}
+
+
 def test_each_document_stands_beside_the_next(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_ROWS", 7)
     texts = corpus()
