@@ -4,8 +4,9 @@ A text is read as windows of four consecutive units.  A window is an anchor if
 its smallest unit hash is at either edge, which depends on the window alone:
 equal passages have equal anchors wherever they stand, so two texts match at
 the anchors they share, and an edit moves none beyond its own surroundings.
-Units are words; short texts also have anchors over three-letter units.  The
-fingerprint keeps the smallest anchor hashes of each kind.
+Units are words; short texts and those with few spaces, as in Chinese or Thai,
+also have anchors over three-letter units.  The fingerprint keeps the smallest
+anchor hashes of each kind.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from deskpulse.sources.tables import read_table
 # Anchors kept per kind, and the bits of each (written as hexadecimal digits).
 SKETCH_ANCHORS = 64
 ANCHOR_BITS = 40
-# Up to this length a text also has anchors over letters.
+# Up to this length, or with more characters per word, a text also has anchors over letters.
 SHORT_CHARS = 600
+WORD_CHARS = 12
 # Rows per range when each document is set beside the next one.
 RANGE_ROWS = 2000
 MAX_RANGES = 4096
@@ -46,20 +48,22 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of column ``text`` as column ``name``.
 
     Its form is the word anchors, a bar, and the letter anchors (none for a
-    long text).  A null text counts as empty; equal texts have equal
+    long text of words).  A null text counts as empty; equal texts have equal
     fingerprints.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    words, letters = f"{name}_words", f"{name}_letters"
+    words, chars, letters = (f"{name}_{kind}" for kind in ("words", "chars", "letters"))
     spaced = F.translate(value, "\t\n\v\f\r", "     ")
-    places = F.sequence(F.lit(1), F.greatest(F.char_length(value) - 2, F.lit(1)))
-    hashed = docs.withColumns({
-        words: F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w)),
-        letters: F.when(F.char_length(value) <= SHORT_CHARS,
-                        F.transform(places, lambda i: F.xxhash64(F.substring(value, i, F.lit(3)))))})
+    n_words = F.size(F.array_remove(F.col(words), F.xxhash64(F.lit(""))))
+    lettered = (F.char_length(value) <= SHORT_CHARS) | (F.char_length(value) > WORD_CHARS * n_words)
+    starts = F.sequence(F.lit(0), F.greatest(F.size(chars) - 3, F.lit(0)))
+    hashed = (docs.withColumn(words, F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w)))
+              .withColumn(chars, F.when(lettered, F.split(value, "")))
+              .withColumn(letters, F.when(F.col(chars).isNotNull(), F.transform(
+                  starts, lambda i: F.xxhash64(*(F.get(F.col(chars), i + F.lit(step)) for step in range(3)))))))
     return hashed.withColumn(name, F.concat(
         _anchors(F.col(words), value), F.lit("|"),
-        F.when(F.col(letters).isNull(), "").otherwise(_anchors(F.col(letters), value)))).drop(words, letters)
+        F.when(F.col(letters).isNull(), "").otherwise(_anchors(F.col(letters), value)))).drop(words, chars, letters)
 
 
 def likeness(one: Column, other: Column) -> Column:

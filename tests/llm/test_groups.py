@@ -153,6 +153,23 @@ def test_each_document_stands_beside_the_next(spark, monkeypatch):
         assert by_text.setdefault(text or "", rows[i].fingerprint) == rows[i].fingerprint
 
 
+def test_likeness_of_edited_texts_without_spaces(spark):
+    """Made-up texts of 300 to 50,000 characters, each beside itself with one letter changed and beside another."""
+    rnd = random.Random(3)
+    rows = []
+    for n in (300, 2000, 50_000):
+        for gap in ("", "\n"):
+            one, other = (gap.join("".join(chr(rnd.randrange(0x4E00, 0x9000)) for _ in range(n // 10)) for _ in range(10))
+                          for _ in range(2))
+            rows.append((one, one[:n // 2] + "x" + one[n // 2 + 1:], other))
+    found = spark.createDataFrame(rows, "one string, edited string, other string")
+    for name in found.columns:
+        found = fingerprints.with_fingerprint(found, name, f"{name}_print")
+    for row in found.select(fingerprints.likeness(F.col("one_print"), F.col("edited_print")).alias("edited"),
+                            fingerprints.likeness(F.col("one_print"), F.col("other_print")).alias("other")).collect():
+        assert row.edited > 0.9 and row.other < 0.1
+
+
 def test_maximal_segments():
     # Scores 3 -1 -1 2 -1 -1 -1 -1 1: the 2 doesn't make up for the way from the 3.
     assert toxicity.maximal_segments([(0, 3.0), (3, 2.0), (8, 1.0)], 1.0) == [(0, 1, 3.0), (3, 4, 2.0), (8, 9, 1.0)]
