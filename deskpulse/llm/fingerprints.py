@@ -5,8 +5,9 @@ its smallest unit hash is at either edge, which depends on the window alone:
 equal passages have equal anchors wherever they stand, so two texts match at
 the anchors they share, and an edit moves none beyond its own surroundings.
 Units are words; short texts and those with few spaces, as in Chinese or Thai,
-also have anchors over three-letter units.  The fingerprint keeps the smallest
-anchor hashes of each kind.
+also have anchors over three-letter units.  All anchors are given with their
+places, which shows where texts match; the fingerprint keeps the smallest hashes
+of each kind, to estimate how much they match.
 """
 
 from __future__ import annotations
@@ -29,27 +30,35 @@ RANGE_ROWS = 2000
 MAX_RANGES = 4096
 
 
-def _anchors(units: Column, text: Column) -> Column:
-    """Smallest anchor hashes of a materialized array of unit hashes; the text's own hash if it has none."""
+def _anchors(units: Column) -> Column:
+    """For each window of a materialized array of unit hashes, its hash if it is an anchor, else null."""
     mask = F.lit((1 << ANCHOR_BITS) - 1)
 
     def anchor(i: Column) -> Column:
         a, b, c, d = (F.get(units, i + F.lit(step)) for step in range(4))
         return F.when(F.least(a, d) <= F.least(b, c), F.xxhash64(a, b, c, d).bitwiseAND(mask))
 
-    starts = F.sequence(F.lit(0), F.greatest(F.size(units) - 4, F.lit(0)))
-    found = F.when(F.size(units) >= 4, F.array_compact(F.transform(starts, anchor)))
-    found = F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(text).bitwiseAND(mask)))
-    smallest = F.slice(F.sort_array(F.array_distinct(found)), 1, SKETCH_ANCHORS)
+    return F.when(F.size(units) >= 4, F.transform(F.sequence(F.lit(0), F.size(units) - 4), anchor)).when(
+        units.isNotNull(), F.array().cast("array<bigint>"))
+
+
+def _sketch(anchors: Column, text: Column) -> Column:
+    """Smallest anchor hashes; the text's own hash if it has none."""
+    found = F.array_distinct(F.array_compact(anchors))
+    found = F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(text).bitwiseAND(F.lit((1 << ANCHOR_BITS) - 1))))
+    smallest = F.slice(F.sort_array(found), 1, SKETCH_ANCHORS)
     return F.array_join(F.transform(smallest, lambda h: F.lpad(F.lower(F.hex(h)), ANCHOR_BITS // 4, "0")), ".")
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text`` as column ``name``.
-
-    Its form is the word anchors, a bar, and the letter anchors (none for a
-    long text of words).  A null text counts as empty; equal texts have equal
-    fingerprints.
+    """Add the fingerprint of column ``text`` as column ``name``, and all its anchors.
+
+    The fingerprint's form is the word anchors, a bar, and the letter anchors
+    (none for a long text of words).  A null text counts as empty; equal texts
+    have equal fingerprints.  The columns ``{name}_words`` and ``{name}_letters``
+    (null for a long text of words) hold an entry for every place: the hash of
+    the anchor that starts at this word or letter, or null.  Words are what
+    stands between two white-space characters, so some may be empty.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     words, chars, letters = (f"{name}_{kind}" for kind in ("words", "chars", "letters"))
@@ -57,13 +66,13 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     n_words = F.size(F.array_remove(F.col(words), F.xxhash64(F.lit(""))))
     lettered = (F.char_length(value) <= SHORT_CHARS) | (F.char_length(value) > WORD_CHARS * n_words)
     starts = F.sequence(F.lit(0), F.greatest(F.size(chars) - 3, F.lit(0)))
-    hashed = (docs.withColumn(words, F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w)))
-              .withColumn(chars, F.when(lettered, F.split(value, "")))
-              .withColumn(letters, F.when(F.col(chars).isNotNull(), F.transform(
-                  starts, lambda i: F.xxhash64(*(F.get(F.col(chars), i + F.lit(step)) for step in range(3)))))))
-    return hashed.withColumn(name, F.concat(
-        _anchors(F.col(words), value), F.lit("|"),
-        F.when(F.col(letters).isNull(), "").otherwise(_anchors(F.col(letters), value)))).drop(words, chars, letters)
+    return (docs.withColumn(words, F.transform(F.split(spaced, " "), lambda w: F.xxhash64(w)))
+            .withColumn(chars, F.when(lettered, F.split(value, "")))
+            .withColumn(letters, F.when(F.col(chars).isNotNull(), F.transform(
+                starts, lambda i: F.xxhash64(*(F.get(F.col(chars), i + F.lit(step)) for step in range(3))))))
+            .drop(chars).withColumns({words: _anchors(F.col(words)), letters: _anchors(F.col(letters))})
+            .withColumn(name, F.concat(_sketch(F.col(words), value), F.lit("|"), F.when(F.col(letters).isNull(), "")
+                                       .otherwise(_sketch(F.col(letters), value)))))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -95,7 +104,7 @@ def _range_of(key: Column, bounds: list[int]) -> Column:
 
 
 def beside_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``text``, ``fingerprint``, and both of the next row by descending key.
+    """``key``, ``text``, ``fingerprint`` with all anchors, and the next row's text and fingerprint by descending key.
 
     After the last row comes the first.  Rows with an equal key follow each
     other by text, null keys come last, and the only row of a table is its own
@@ -125,7 +134,7 @@ def beside_next(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fingerprint every document and its edited text, whose last third is the next document's beginning."""
+    """Fingerprints and anchors of every document and its edited text, whose last third is the next document's beginning."""
     pairs = beside_next(read_table(spark, sf_dir, "documents"))
     n_chars = F.char_length("text")
     third = F.floor(n_chars / 3).cast("int")
@@ -135,6 +144,7 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     marked = with_fingerprint(edited, "edited", "edited_fingerprint")
     return marked.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint", "edited_fingerprint",
+        "fingerprint", "edited_fingerprint", "fingerprint_words", "fingerprint_letters", "edited_fingerprint_words",
+        "edited_fingerprint_letters",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

@@ -170,6 +170,19 @@ def test_likeness_of_edited_texts_without_spaces(spark):
         assert row.edited > 0.9 and row.other < 0.1
 
 
+def test_anchors_show_where_a_shared_passage_stands(spark):
+    rnd = random.Random(6)
+    one, other, passage = ([f"w{rnd.randrange(10**6)}" for _ in range(n)] for n in (20_000, 30_000, 60))
+    one[7000:7000], other[21_000:21_000] = passage, passage
+    rows = spark.createDataFrame([(" ".join(one),), (" ".join(other),)], "text string")
+    places = [{anchor: at for at, anchor in enumerate(r.print_words) if anchor is not None}
+              for r in fingerprints.with_fingerprint(rows, "text", "print").collect()]
+    first, second = sorted(places, key=len)
+    shared = [(first[a], second[a]) for a in first.keys() & second.keys()]
+    inside = [(a, b) for a, b in shared if b - a == 14_000]
+    assert len(inside) >= 15 and all(7000 <= a < 7060 for a, _ in inside)
+
+
 def test_maximal_segments():
     # Scores 3 -1 -1 2 -1 -1 -1 -1 1: the 2 doesn't make up for the way from the 3.
     assert toxicity.maximal_segments([(0, 3.0), (3, 2.0), (8, 1.0)], 1.0) == [(0, 1, 3.0), (3, 4, 2.0), (8, 9, 1.0)]
