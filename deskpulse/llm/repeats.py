@@ -7,6 +7,9 @@ Names are hashes of what they stand for, so every task names the same run or
 pair alike and equal passages get the same symbols inside.  Each symbol records
 which words decided it.
 
+Copies of whole documents are found without it, by a plain hash of all words, and
+only the earliest goes through these steps:
+
 1. Spark counts where every symbol of the last round occurs.  A passage can only
    repeat if all symbols that it decides alone are shared.
 2. The remaining windows are compared exactly, by 128-bit hashes of their words,
@@ -52,7 +55,7 @@ class Slice:
         self.keys = self.rows.column("key").fill_null(LAST_KEY).to_numpy(zero_copy_only=False)
 
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
-        """Two hashes of each document's word sequence: its topmost symbols."""
+        """Two plain hashes of each document's whole word sequence, by which copies are found."""
         place = np.arange(len(self.owner)) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
         return tuple(sum_per_text(mixed(h + mixed(place.astype(np.uint64))).view(np.int64), self.counts).view(np.uint64)
                      for h in (self.hashes, self.second))
