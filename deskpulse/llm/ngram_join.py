@@ -1,4 +1,4 @@
-"""Find all pairs of documents with similar word n-gram sets by a prefix-tree join.
+"""Group documents with similar word n-gram sets by a prefix-tree join, and count each one's links.
 
 1. Every document becomes a set of hashed n-grams; equal sets count once.
 2. A set that could have a partner has few n-grams of its own.  Counting owners
@@ -14,6 +14,8 @@
 5. Large neighbourhoods are dealt to blocks twice, which connects most near
    copies at a cost in proportion to their number.  After that only blocks that
    aren't connected yet meet each other.
+6. All links of a set lie within its component.  If asked for, they are counted
+   there, block against block, without listing them.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ COUNTED = 0.3
 BLOCK_SETS = 200
 BLOCK_GRAMS = 1_000_000
 NODE_GRAMS = 32
+# Distinct n-grams by which two blocks are compared at a time, when links are counted.
+COMPARED_GRAMS = 16_384
 
 
 def gram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -260,9 +264,53 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(near.unionByName(far)) if far.count() else known
 
 
+def block_counts(percent: int):
+    """Function for ``applyInArrow``: ``copies`` of all sets similar to each one, between two blocks or within one."""
+
+    def count(table: pa.Table) -> pa.Table:
+        keys, copies, block = (table.column(c).to_numpy() for c in ("key", "copies", "block"))
+        i, j = (table.column(c)[0].as_py() for c in ("i", "j"))
+        lists = table.column("grams").combine_chunks()
+        sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        _, grams, owners = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = owners[grams] > 1
+        grams, owner = grams[shared], np.repeat(np.arange(len(keys)), sizes)[shared]
+        order = np.argsort(grams, kind="stable")
+        grams, owner = grams[order], owner[order]
+        one, other = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        overlap = np.zeros((len(one), len(other)))
+        start = 0
+        while start < len(grams):
+            stop = np.searchsorted(grams, grams[start] + COMPARED_GRAMS)
+            holds = np.zeros((len(keys), COMPARED_GRAMS), np.float32)
+            holds[owner[start:stop], grams[start:stop] - grams[start]] = 1
+            overlap += holds[one] @ holds[other].T
+            start = stop
+        similar = 100 * overlap >= percent * (sizes[one][:, None] + sizes[other] - overlap)
+        similar &= one[:, None] != other
+        links = np.zeros(len(keys), np.int64)
+        links[one] = similar @ copies[other]
+        if i != j:
+            links[other] = copies[one] @ similar
+        return pa.table({"key": pa.array(keys, pa.int64()), "links": pa.array(links)})
+
+    return count
+
+
+def counted_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``links``, the documents with a similar set, from ``component``, ``key``, ``copies`` and ``grams``."""
+    blocks = sets.groupBy("component").agg(_parts().alias("blocks"))
+    placed = (sets.join(blocks, "component").withColumn("block", _part("blocks"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
+                      "block", "key", "copies", "grams"))
+    return (placed.groupBy("component", "i", "j").applyInArrow(block_counts(percent), "key bigint, links bigint")
+            .groupBy("key").agg(F.sum("links").alias("links")))
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, key: str = "doc_id",
-                      text: str = "text") -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+                      text: str = "text", count_links: bool = False) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``, and ``n_links`` with ``count_links``.
 
     Two documents link if the intersection of their n-gram sets is at least
     ``percent`` of the union; a component is named after its smallest key.
@@ -279,7 +327,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     filled = sketches.filter("n > 0 and key is not null")
 
     # One document stands for all with an equal set.
-    classes = filled.groupBy("digest", "digest2", "n").agg(F.min("key").alias("first"))
+    classes = filled.groupBy("digest", "digest2", "n").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
     owners = (filled.select("digest", F.explode("counted").alias("gram")).groupBy("gram")
               .agg(F.min("digest").alias("digest"), F.max("digest").alias("other")))
     alone = owners.filter("digest = other").groupBy("digest").agg(F.count("*").alias("alone"))
@@ -309,13 +357,20 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
 
     grouped = classes.join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("digest", "digest2", "n", "component_id")
+    named = grouped.join(smallest, "component").select("digest", "digest2", "n", "component_id", "copies")
+    links = []
+    if count_links:
+        members = (spark.read.parquet(f"{path}/areas").join(linked.withColumnRenamed("digest", "key"), "key")
+                   .join(classes.select(F.col("digest").alias("key"), "copies"), "key"))
+        named = named.join(counted_links(members, percent).withColumnRenamed("key", "digest"), "digest", "left")
+        links = [F.when((F.col("n") > 0) & F.col("key").isNotNull(), F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
+                 .otherwise(0).alias("n_links")]
     return (sketches.select("key", "n", "digest", "digest2").join(named, ["digest", "digest2", "n"], "left")
             .select(F.col("key").alias(key), F.col("n").alias("n_shingles"),
                     F.when((F.col("n") > 0) & F.col("key").isNotNull(), F.col("component_id"))
-                    .otherwise(F.col("key")).alias("component_id")))
+                    .otherwise(F.col("key")).alias("component_id"), *links))
 
 
 def document_ngram_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of documents whose sets of four-word n-grams overlap by 85 percent or more."""
-    return similar_documents(read_table(spark, sf_dir, "documents"))
+    """Groups and links of documents whose sets of four-word n-grams overlap by 85 percent or more."""
+    return similar_documents(read_table(spark, sf_dir, "documents"), count_links=True)

@@ -73,9 +73,9 @@ def test_ngram_groups_equal_all_pairs(spark, monkeypatch, block_sets):
              for i, a in enumerate(sets)}
     want = smallest_reachable(links)
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("n", F.lit("x"))
-    rows = ngram_join.similar_documents(df).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {
-        i: (len(s), want[i]) for i, s in enumerate(sets)}
+    rows = ngram_join.similar_documents(df, count_links=True).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows} == {
+        i: (len(s), want[i], len(links[i])) for i, s in enumerate(sets)}
     assert len(rows) == len(texts)
 
 
