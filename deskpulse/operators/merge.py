@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
 from deskpulse.functions import newest_report_key
 from deskpulse.operators.joins import bounded_broadcast, keep
+from deskpulse.sources.month_table import MonthTable
 
 INCIDENT_VALUE_COLUMNS = tuple(c for c in INCIDENT_TABLE_COLUMNS if c != "incident_code")
 DAILY_VALUE_COLUMNS = tuple(c for c in DAILY_TABLE_COLUMNS if c not in DAILY_KEY)
@@ -33,10 +34,11 @@ def incident_update_order() -> F.Column:
 def winning_incident_updates(facts: DataFrame) -> DataFrame:
     """One update per ``incident_code`` from facts carrying ``path`` and ``modified``.
 
-    Output: the incident table columns plus ``source_path`` and ``source_modified``.
+    Output: the incident table columns plus ``source_path``, ``source_modified`` and
+    ``source_row``.
     """
     payload = F.struct(*INCIDENT_VALUE_COLUMNS, F.col("path").alias("source_path"),
-                       F.col("modified").alias("source_modified"))
+                       F.col("modified").alias("source_modified"), F.col("row_idx").alias("source_row"))
     return (
         facts.groupBy("incident_code")
         .agg(F.min_by(payload, incident_update_order()).alias("w"))
@@ -108,3 +110,45 @@ def upsert_daily_table(store: DataFrame, updates: DataFrame) -> DataFrame:
     kept = store.select(*DAILY_TABLE_COLUMNS).join(
         bounded_broadcast(new_rows.select(*DAILY_KEY)), list(DAILY_KEY), "left_anti")
     return kept.unionByName(new_rows).select(*DAILY_TABLE_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Upserts that write only the months they touch
+# --------------------------------------------------------------------------
+
+def stored_incident_rank() -> F.Column:
+    """Place of a stored or new incident row among rows of its code; rows from before any report come last."""
+    closed_first = F.when(F.col("backlog_indicator") == CLOSED, F.lit(0)).otherwise(F.lit(1))
+    return F.struct(_newest_first(), F.col("source_path"), closed_first, -F.col("source_row"))
+
+
+def stored_daily_rank() -> F.Column:
+    """Place of a stored or new daily count among those of its day and group."""
+    return F.struct(_newest_first(), F.col("source_path"))
+
+
+def _newest_first() -> F.Column:
+    return F.coalesce(-F.unix_micros("source_modified"), F.lit(2**63 - 1))
+
+
+def upsert_newest(table: MonthTable, updates: DataFrame, key: tuple[str, ...], rank: F.Column,
+                  key_has_month: bool = False) -> None:
+    """Put each of ``updates`` (one per ``key``) into ``table``, unless the stored row ranks before it.
+
+    ``rank`` orders the rows of one key, the best first.  An update wins a tie, so
+    a load can be repeated, also after more of its report has arrived.  Only the
+    months that an update enters or leaves are written.  To find the stored rows,
+    the key columns are read in all months, or only in the updates' months if the
+    key settles the month (``key_has_month``).  The touched months reach the
+    driver, at most as many as the table has.
+    """
+    new = keep(updates.select(*table.columns))
+    months = [r[0] for r in new.select(table.month).distinct().collect()] if key_has_month else None
+    stored = (table.read(months).join(bounded_broadcast(new.select(*key)), list(key), "left_semi")
+              .groupBy(*key).agg(F.min(rank).alias("_old_rank"), F.collect_set(table.month).alias("_old_months")))
+    better = keep(new.withColumn("_rank", rank).join(stored, list(key), "left")
+                  .where(F.col("_old_rank").isNull() | (F.col("_rank") <= F.col("_old_rank"))))
+    entered = F.array_append(F.coalesce("_old_months", F.array()), F.col(table.month))
+    touched = sorted(r[0] for r in better.select(F.explode(entered)).distinct().collect())
+    rest = table.read(touched).join(bounded_broadcast(better.select(*key)), list(key), "left_anti")
+    table.replace(rest.unionByName(better.select(*table.columns)), touched)

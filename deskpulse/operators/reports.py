@@ -51,6 +51,7 @@ RAISED_WIDTH = len(RAISED_COLUMNS)
 # Load status of a listed file, in the order the checks apply.
 STATUS_EMPTY = "empty"
 STATUS_WRONG_FORMAT = "wrong_format"
+STATUS_DAMAGED = "damaged"
 STATUS_MISSING_SHEETS = "missing_sheets"
 STATUS_OK = "ok"
 
@@ -112,6 +113,28 @@ def file_status(report_files: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def upload_status(uploads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Load status of every upload (``path, modified, content``) from its decoded ``rows``.
+
+    As :func:`file_status`, but a file that names a workbook and can't be read to
+    its end is ``damaged``, and sheets count by name, also those without rows.
+    """
+    sheets = rows.where(F.col("sheet").isNull()).select("path", F.col("cells").alias("names"))
+    size = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
+    listed = uploads.select("path", "modified", size.alias("size_bytes")).join(sheets, "path", "left")
+    wanted = F.size(F.array_intersect("names", F.array(*map(F.lit, REPORT_SHEETS))))
+    status = (
+        F.when(F.col("size_bytes") == 0, F.lit(STATUS_EMPTY))
+        .when(~F.col("path").endswith(".xlsx"), F.lit(STATUS_WRONG_FORMAT))
+        .when(F.col("names").isNull(), F.lit(STATUS_DAMAGED))
+        .when(wanted < len(REPORT_SHEETS), F.lit(STATUS_MISSING_SHEETS))
+        .otherwise(F.lit(STATUS_OK))
+    )
+    found = F.coalesce(F.size(F.array_distinct("names")), F.lit(0))
+    return listed.select("path", "modified", "size_bytes", status.alias("status"),
+                         F.greatest(found, F.lit(0)).alias("sheets_found"))
+
+
 def valid_reports(status: DataFrame) -> DataFrame:
     """``path, modified`` of the files whose status is ``ok``."""
     return status.where(F.col("status") == STATUS_OK).select("path", "modified")

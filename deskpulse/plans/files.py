@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.config import REPORT_SHEETS
-from deskpulse.plans.reports import IngestOutput, run_ingest
+from deskpulse.plans.report_tables import ReportTables
+from deskpulse.plans.reports import run_ingest
 from deskpulse.sources.tables import ReportInputs, read_table
 from deskpulse.sources.workbooks import list_uploads, read_workbook_files, workbook_scan
 
@@ -26,7 +27,7 @@ def report_inputs_from_files(spark: SparkSession, reports_location: str,
     """
     listing = list_uploads(spark, reports_location)
     workbooks = read_workbook_files(spark, reports_location, glob="*.xlsx")
-    sheet_rows = workbook_scan(workbooks, REPORT_SHEETS)
+    sheet_rows = workbook_scan(workbooks, REPORT_SHEETS, even=True)
     org_map_rows = workbook_scan(
         read_workbook_files(spark, org_map_path, glob="*.xlsx", recursive=False),
         first_only=True).select("row_idx", "cells")
@@ -35,7 +36,7 @@ def report_inputs_from_files(spark: SparkSession, reports_location: str,
 
 def ingest_files(spark: SparkSession, reports_location: str, org_map_path: str,
                  incident_store: DataFrame, daily_store: DataFrame, out_dir: str,
-                 only_latest: bool = False) -> IngestOutput:
+                 only_latest: bool = False) -> ReportTables:
     """Decode uploaded workbooks and load them into the incident and daily tables."""
     inputs = report_inputs_from_files(spark, reports_location, org_map_path)
     return run_ingest(spark, inputs, incident_store, daily_store, out_dir, only_latest)

@@ -9,25 +9,18 @@ shared folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import BACKLOG_SHEET, CLOSED_SHEET, RAISED_SHEET
 from deskpulse.operators import audit, history, merge, reports
 from deskpulse.operators.joins import bounded_broadcast, keep, persisted_scope
-from deskpulse.plans.tables import (
-    read_daily_table,
-    read_incident_table,
-    write_daily_table,
-    write_incident_table,
-    write_table,
-)
+from deskpulse.plans.report_tables import ReportTables
+from deskpulse.plans.tables import read_daily_table, write_daily_table, write_table
 from deskpulse.session import new_run_dir
 from deskpulse.sources.org_map import org_map_conflicts as _org_map_conflicts
 from deskpulse.sources.org_map import org_map_scan as _org_map_scan
-from deskpulse.sources.tables import ReportInputs, read_table
+from deskpulse.sources.tables import ReportInputs, read_table, table_path
 
 
 class NoValidReportError(RuntimeError):
@@ -43,12 +36,13 @@ class PreparedReports:
     never touches the row-level data.
     """
 
-    def __init__(self, inputs: ReportInputs, only_latest: bool = False, persist_rows: bool = False):
+    def __init__(self, inputs: ReportInputs, only_latest: bool = False, persist_rows: bool = False,
+                 status: DataFrame | None = None):
         self.inputs = inputs
         self.only_latest = only_latest
         self.persist_rows = persist_rows
         self.index = keep(reports.sheet_index(inputs.sheet_rows))
-        self.status = keep(reports.file_status(inputs.report_files, self.index))
+        self.status = keep(reports.file_status(inputs.report_files, self.index) if status is None else status)
         self._data_rows = None
         self._org_map = None
 
@@ -228,71 +222,42 @@ def upsert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.incident_merge_actions(store, merge.winning_incident_updates(prepared.facts()))
 
 
-@dataclass
-class IngestOutput:
-    """Folders an ingest run wrote."""
-
-    root: str
-
-    @property
-    def file_status(self) -> str:
-        return f"{self.root}/file_status"
-
-    @property
-    def rejected_rows(self) -> str:
-        return f"{self.root}/rejected_rows"
-
-    @property
-    def daily_table(self) -> str:
-        return f"{self.root}/daily_table"
-
-    @property
-    def incident_table(self) -> str:
-        return f"{self.root}/incident_table"
-
+def run_ingest(spark: SparkSession, inputs: ReportInputs, incident_store: DataFrame | str,
+               daily_store: DataFrame | str, out_dir: str, only_latest: bool = False) -> ReportTables:
+    """Load valid reports (all, or only the newest) into the incident and daily tables under ``out_dir``.
 
-def run_ingest(spark: SparkSession, inputs: ReportInputs, incident_store: DataFrame,
-               daily_store: DataFrame, out_dir: str, only_latest: bool = False) -> IngestOutput:
-    """Load valid reports (all, or only the newest) into the incident and daily tables.
-
-    Writes, in order: every listed file's status, the rejected rows with their
-    reasons, the daily table and the incident table.  The result depends only
-    on the inputs, not on file order, so a replay writes the same tables.
+    The stores are rows, or paths of Parquet tables that stay in place; they
+    count only if ``out_dir`` has no tables yet.  Writes, in order: every listed
+    file's status, the rejected rows with their reasons, the daily table and the
+    incident table.  Only touched months are written.  The result depends on the
+    inputs, not on file order, and loading the same reports again changes nothing.
     """
-    out = IngestOutput(out_dir)
+    tables = ReportTables(spark, out_dir)
     with persisted_scope():
         prepared = prepare_reports(inputs, only_latest=only_latest, persist_rows=True)
         if only_latest and reports.latest_report(prepared.status).limit(1).count() == 0:
             raise NoValidReportError("no listed file validates as a report")
-        write_table(prepared.status, out.file_status)
-        write_table(reports.rejected_rows(prepared.data_rows), out.rejected_rows)
-        daily = merge.upsert_daily_table(daily_store, merge.winning_daily_updates(prepared.daily()))
-        write_daily_table(daily, out.daily_table)
-        incidents = merge.upsert_incident_table(
-            incident_store, merge.winning_incident_updates(prepared.facts()))
-        write_incident_table(incidents, out.incident_table)
-    return out
-
-
-def _ingest(spark: SparkSession, tables_dir: str, job: str, only_latest: bool,
-            out_dir: str | None) -> IngestOutput:
+        tables.start(incident_store, daily_store)
+        tables.load(prepared)
+    return tables
+
+
+def ingest_stored(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                  only_latest: bool = False) -> ReportTables:
+    """Load the listed reports into tables that begin with ``incident_store`` and ``daily_store``."""
     return run_ingest(
-        spark, ReportInputs.load(spark, tables_dir),
-        read_table(spark, tables_dir, "incident_store"),
-        read_table(spark, tables_dir, "daily_store"),
-        out_dir or new_run_dir(spark, job), only_latest=only_latest)
+        spark, ReportInputs.load(spark, tables_dir), table_path(tables_dir, "incident_store"),
+        table_path(tables_dir, "daily_store"), out_dir or new_run_dir(spark, "ingest"), only_latest=only_latest)
 
 
 def ingest_all_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill every valid report into the stored tables; returns the incident table."""
-    out = _ingest(spark, tables_dir, "ingest_all_reports", False, out_dir)
-    return read_incident_table(spark, out.incident_table)
+    return ingest_stored(spark, tables_dir, out_dir).incident_table()
 
 
 def ingest_latest_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the newest valid report into the stored tables; returns the incident table."""
-    out = _ingest(spark, tables_dir, "ingest_latest_report", True, out_dir)
-    return read_incident_table(spark, out.incident_table)
+    return ingest_stored(spark, tables_dir, out_dir, only_latest=True).incident_table()
 
 
 def current_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:

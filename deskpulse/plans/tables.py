@@ -25,6 +25,10 @@ DAILY_TABLE_SCHEMA = (
     "P1_raised bigint, P2_raised bigint, P3_raised bigint, P4_raised bigint"
 )
 
+# What the stored tables keep about the report that a row came from, to rank it against later ones.
+INCIDENT_SOURCE_SCHEMA = "source_path string, source_modified timestamp, source_row bigint"
+DAILY_SOURCE_SCHEMA = "source_path string, source_modified timestamp"
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write ``df`` as Parquet to a new ``path`` (fails if it exists)."""

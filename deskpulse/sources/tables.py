@@ -16,9 +16,13 @@ TABLES = (
 )
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 @dataclass
@@ -36,3 +40,12 @@ class ReportInputs:
             sheet_rows=read_table(spark, tables_dir, "sheet_rows"),
             org_map_rows=read_table(spark, tables_dir, "org_map_rows"),
         )
+
+
+def stream_of(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Rows of a Parquet table as a stream, new files included; the table is a folder or a single file."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a single file only where the path is a pattern.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -7,8 +7,10 @@ container and streams its sheet XML, emitting
 the sheet and ``cells`` the cell texts by column position (null for empty
 cells, up to the row's last cell).  A workbook cannot be split, so parallelism
 comes from the number of files; its size is bounded by the format itself
-(1,048,576 rows per sheet).  A file that is not a readable workbook yields no
-rows (its load status then reports missing sheets) instead of failing the job.
+(1,048,576 rows per sheet).  Each workbook is read twice: first to see that all of
+it can be read, then to hand its rows on as they come, so a task never holds a
+whole sheet.  A file that is damaged, encrypted or no workbook yields no rows
+instead of failing the job.
 
 Numbers formatted as dates are rendered as ``dd/mm/yyyy HH:MM`` text, the
 format report times are written in.
@@ -20,9 +22,11 @@ import datetime as dt
 import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -114,8 +118,11 @@ def _workbook_parts(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str | N
 
 def _sheet_rows(fh, strings: Sequence[str], date_styles: set[int]) -> Iterator[tuple[int, list]]:
     next_row = 0
-    for _, row in ET.iterparse(fh):
-        if row.tag != f"{_MAIN}row":
+    above = None
+    for event, row in ET.iterparse(fh, events=("start", "end")):
+        if event == "start" and row.tag == f"{_MAIN}sheetData":
+            above = row
+        if event == "start" or row.tag != f"{_MAIN}row":
             continue
         row_idx = int(row.get("r")) - 1 if row.get("r") else next_row
         next_row = row_idx + 1
@@ -140,55 +147,84 @@ def _sheet_rows(fh, strings: Sequence[str], date_styles: set[int]) -> Iterator[t
             else:
                 text = raw
             cells[col] = text
-        row.clear()
+        # Rows read so far would otherwise stay in the tree.
+        (row if above is None else above).clear()
         width = max(cells) + 1 if cells else 0
         yield row_idx, [cells.get(i) for i in range(width)]
 
 
+# What reading a damaged, encrypted or foreign file raises.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, LookupError, ET.ParseError, ValueError,
+           TypeError, RuntimeError, OSError)
+
+
+class Workbook:
+    """An uploaded workbook that has been read to its end once; raises one of the damage errors if it can't be.
+
+    ``widths`` has the cells of the widest row of every sheet, in the
+    workbook's order.
+    """
+
+    def __init__(self, content: bytes, sheets: Sequence[str] | None = None, first_only: bool = False):
+        self._zip = zipfile.ZipFile(io.BytesIO(content))
+        parts, shared, styles = _workbook_parts(self._zip)
+        self._strings = _shared_strings(self._zip, shared)
+        self._date_styles = _date_styles(self._zip, styles)
+        self._parts = {name: part for name, part in parts[:1 if first_only else None]
+                       if sheets is None or name in sheets}
+        self.widths = {name: max((len(cells) for _, cells in self.rows(name)), default=0) for name in self._parts}
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, list]]:
+        """Row numbers and cell texts of a sheet, read anew."""
+        with self._zip.open(self._parts[sheet]) as fh:
+            yield from _sheet_rows(fh, self._strings, self._date_styles)
+
+
+def open_workbook(content: bytes, sheets: Sequence[str] | None = None, first_only: bool = False) -> Workbook | None:
+    """The workbook in ``content``, or ``None`` if any of the wanted sheets can't be read."""
+    try:
+        return Workbook(content, sheets, first_only)
+    except _DAMAGE:
+        return None
+
+
 def decode_workbook(path: str, content: bytes, sheets: Sequence[str] | None = None,
-                    first_only: bool = False) -> Iterator[tuple]:
+                    first_only: bool = False, even: bool = False) -> Iterator[tuple]:
     """``(path, sheet, row_idx, cells)`` for every row of the wanted sheets of one workbook.
 
-    ``first_only`` keeps only the workbook's first sheet.  A workbook that is
-    damaged anywhere in these sheets gives no rows at all.
+    ``first_only`` keeps only the workbook's first sheet.  With ``even``, all rows
+    of a sheet are as wide as its widest.  A workbook that is damaged anywhere
+    in these sheets gives no rows at all.
     """
-    rows: list[tuple] = []
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        parts, shared, styles = _workbook_parts(zf)
-        if first_only:
-            parts = parts[:1]
-        strings = _shared_strings(zf, shared)
-        date_styles = _date_styles(zf, styles)
-        for name, part in parts:
-            if sheets is not None and name not in sheets:
-                continue
-            with zf.open(part) as fh:
-                for row_idx, cells in _sheet_rows(fh, strings, date_styles):
-                    rows.append((path, name, row_idx, cells))
-    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, ValueError, IndexError,
-            NotImplementedError):
-        return
-    yield from rows
+    book = open_workbook(content, sheets, first_only)
+    for name, width in book.widths.items() if book else ():
+        for row_idx, cells in book.rows(name):
+            yield path, name, row_idx, cells + [None] * (width - len(cells)) if even else cells
+
+
+def _decode_upload(path: str, content: bytes) -> Iterator[tuple]:
+    """A first row with the names of all sheets, if the workbook is intact; then its even rows."""
+    book = open_workbook(content)
+    if book:
+        yield path, None, -1, list(book.widths)
+        for name, width in book.widths.items():
+            for row_idx, cells in book.rows(name):
+                yield path, name, row_idx, cells + [None] * (width - len(cells))
 
 
 _CHUNK_ROWS = 10_000
+_COLUMNS = ["path", "sheet", "row_idx", "cells"]
 
 
-def _decoder(sheets: Sequence[str] | None, first_only: bool):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["path", "sheet", "row_idx", "cells"]
+def _decoder(decode: Callable[[str, bytes], Iterator[tuple]]):
+    """Function over batches of files that hands decoded rows on in chunks."""
+    def decode_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                chunk = []
-                for row in decode_workbook(path, bytes(content), sheets, first_only):
-                    chunk.append(row)
-                    if len(chunk) >= _CHUNK_ROWS:
-                        yield pd.DataFrame(chunk, columns=columns)
-                        chunk = []
-                if chunk:
-                    yield pd.DataFrame(chunk, columns=columns)
-    return decode
+                rows = decode(path, bytes(content))
+                while chunk := list(islice(rows, _CHUNK_ROWS)):
+                    yield pd.DataFrame(chunk, columns=_COLUMNS)
+    return decode_all
 
 
 def read_workbook_files(spark: SparkSession, location: str, glob: str = "*.xlsx",
@@ -201,7 +237,7 @@ def read_workbook_files(spark: SparkSession, location: str, glob: str = "*.xlsx"
 
 
 def workbook_scan(files: DataFrame, sheets: Sequence[str] | None = None,
-                  first_only: bool = False) -> DataFrame:
+                  first_only: bool = False, even: bool = False) -> DataFrame:
     """Decode ``binaryFile`` rows into sheet rows (``path, sheet, row_idx, cells``).
 
     ``binaryFile`` packs files into input splits by size
@@ -209,8 +245,19 @@ def workbook_scan(files: DataFrame, sheets: Sequence[str] | None = None,
     holds; decoded rows leave the task in chunks of 10,000.
     """
     ship_packages(files.sparkSession)
-    return files.select("path", "content").mapInPandas(_decoder(sheets, first_only),
-                                                       SHEET_ROWS_SCHEMA)
+    return files.select("path", "content").mapInPandas(
+        _decoder(lambda path, content: decode_workbook(path, content, sheets, first_only, even)), SHEET_ROWS_SCHEMA)
+
+
+def upload_rows(uploads: DataFrame) -> DataFrame:
+    """Decode uploads (``path``, ``content``) with their lists of sheets.
+
+    Every intact workbook gives a row without a sheet name, whose cells name
+    its sheets, and then its sheet rows, all as wide as their sheet's widest.
+    Any other upload, and a null one, gives no row.
+    """
+    ship_packages(uploads.sparkSession)
+    return uploads.select("path", "content").dropna().mapInPandas(_decoder(_decode_upload), SHEET_ROWS_SCHEMA)
 
 
 def list_uploads(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:

@@ -1,276 +1,95 @@
-"""Keep the stored tables current as report files arrive, with Structured Streaming.
-
-Arrivals are file-listing rows (``path, modified, size_bytes``) landing as
-Parquet files in a folder; the stream reads them with the file source, whose
-checkpoint records which landing files were processed, so a stopped stream
-resumes where it left off.  Each micro-batch runs the batch ingest steps on
-the files it received (status, rejected rows, facts, daily counts) and
-appends, per incident code and per daily key, the batch's winning row together
-with the keys that decide between reports: the report's modified time and
-path, then closed over backlog and the row position.
-
-The logs are the durable state.  The current table is the stored seed with
-every logged key replaced by its winner across the *whole* log, chosen by
-those keys and never by arrival order: an older report landing after a newer
-one loses, a file landing twice changes nothing, and a replayed micro-batch
-(delivery is at least once) only appends identical rows.  No watermark is set,
-so a report is applied however late it lands.  After each batch a snapshot of
-both tables is written to a new folder.
-
-Each batch reads the sheet rows anew, with a filter on its own paths that the
-Parquet reader pushes down.  A file whose sheets are missing, because its rows
-land after its listing, is tried again with every later batch.  The snapshot
-rewrites both tables; it is a grouped aggregate over the logs, combined
-map-side per key, and can be made less often than every batch.
+"""Keep the stored tables current as reports arrive, with Structured Streaming.
+
+Reports arrive in one of two forms: as workbooks, whose bytes the stream decodes
+itself, or as rows that another process has decoded, with a listing of their files.
+Every micro-batch loads the reports it brings into :class:`ReportTables`, which
+decide by each report's time and path which row wins, never by arrival order.  So
+an older report that lands late loses, one that lands twice changes nothing, and a
+batch that is repeated after a crash leaves the same tables.  No watermark is set: a
+report is applied however late it lands.  The checkpoint records which files were
+processed, so a stopped stream resumes where it left off.
+
+Decoded rows may land in parts, before or after their listing.  Rows and listings
+are therefore both streams: whatever lands names its report, and that report is
+read again with all rows that have landed by then.  A report thus ends up whole
+also when nothing else arrives.  A batch rewrites only the months it touches.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
-from deskpulse.functions import newest_report_key
-from deskpulse.operators import merge, reports
-from deskpulse.operators.joins import bounded_broadcast, keep, release_persisted
-from deskpulse.plans.reports import prepare_reports
-from deskpulse.plans.tables import (
-    read_daily_table,
-    read_incident_table,
-    write_daily_table,
-    write_incident_table,
-)
-from deskpulse.sources.tables import ReportInputs
+from deskpulse.operators import reports
+from deskpulse.operators.joins import bounded_broadcast, keep, persisted_scope
+from deskpulse.plans.report_tables import ReportTables
+from deskpulse.plans.reports import PreparedReports, prepare_reports
+from deskpulse.sources.tables import ReportInputs, stream_of
+from deskpulse.sources.workbooks import upload_rows
 
 # Most files of a batch whose paths are handed to the Parquet reader as a filter.
 PUSHED_PATHS = 500
 REPORT_FILES_SCHEMA = "path string, modified timestamp, size_bytes bigint"
+UPLOADS_SCHEMA = "path string, modified timestamp, content binary"
 
 
-@dataclass(frozen=True)
-class StreamLayout:
-    """Folders of one streaming deployment (all under one shared root)."""
-
-    root: str
-
-    @property
-    def status_log(self) -> str:
-        return f"{self.root}/file_status_log"
-
-    @property
-    def rejected_log(self) -> str:
-        return f"{self.root}/rejected_rows_log"
-
-    @property
-    def incident_log(self) -> str:
-        return f"{self.root}/incident_update_log"
-
-    @property
-    def daily_log(self) -> str:
-        return f"{self.root}/daily_update_log"
-
-    @property
-    def snapshots(self) -> str:
-        return f"{self.root}/snapshots"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-
-# --------------------------------------------------------------------------
-# Logged updates and the tables they define
-# --------------------------------------------------------------------------
-
-def incident_log_rows(facts: DataFrame, batch_id: int) -> DataFrame:
-    """One row per code: the batch's winning fact with the keys that rank it against other reports."""
-    closed_rank = F.when(F.col("backlog_indicator") == CLOSED, 0).otherwise(1)
-    payload = F.struct(
-        *merge.INCIDENT_VALUE_COLUMNS, F.col("path").alias("source_path"),
-        F.col("modified").alias("source_modified"), closed_rank.alias("closed_rank"), "row_idx")
-    return (
-        facts.groupBy("incident_code")
-        .agg(F.min_by(payload, merge.incident_update_order()).alias("w"))
-        .select("incident_code", "w.*", F.lit(batch_id).cast("bigint").alias("batch_id"))
-    )
-
-
-def incident_winners_from_log(log: DataFrame) -> DataFrame:
-    """Winning update per code over all logged rows, by report time, path, sheet and row."""
-    order = newest_report_key(F.col("source_modified"), F.col("source_path"),
-                              F.col("closed_rank"), -F.col("row_idx"))
-    payload = F.struct(*[c for c in INCIDENT_TABLE_COLUMNS if c != "incident_code"])
-    return (
-        log.groupBy("incident_code").agg(F.min_by(payload, order).alias("w"))
-        .select("incident_code", "w.*")
-    )
-
-
-def daily_log_rows(daily: DataFrame, batch_id: int) -> DataFrame:
-    return merge.winning_daily_updates(daily).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-def daily_winners_from_log(log: DataFrame) -> DataFrame:
-    order = newest_report_key(F.col("source_modified"), F.col("source_path"))
-    payload = F.struct(*[c for c in DAILY_TABLE_COLUMNS if c not in DAILY_KEY])
-    return log.groupBy(*DAILY_KEY).agg(F.min_by(payload, order).alias("w")).select(*DAILY_KEY, "w.*")
+def of_paths(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``path`` is among ``paths``, as a filter for the reader where these are few."""
+    few = [r["path"] for r in paths.select("path").limit(PUSHED_PATHS + 1).collect()]
+    if len(few) <= PUSHED_PATHS:
+        return rows.where(F.col("path").isin(few))
+    return rows.join(bounded_broadcast(paths.select("path")), "path", "left_semi")
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # the log does not exist before the first batch with rows
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def current_incident_table(spark: SparkSession, layout: StreamLayout, seed: DataFrame) -> DataFrame:
-    """Seed incidents with every logged code replaced by its winner across the whole log."""
-    log = _read_log(spark, layout.incident_log)
-    if log is None:
-        return seed.select(*INCIDENT_TABLE_COLUMNS)
-    return merge.upsert_incident_table(seed, incident_winners_from_log(log))
-
-
-def current_daily_table(spark: SparkSession, layout: StreamLayout, seed: DataFrame) -> DataFrame:
-    log = _read_log(spark, layout.daily_log)
-    if log is None:
-        return seed.select(*DAILY_TABLE_COLUMNS)
-    return merge.upsert_daily_table(seed, daily_winners_from_log(log))
-
-
-def current_file_status(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """One status row per path that has arrived (a path arriving again keeps one row)."""
-    log = _read_log(spark, layout.status_log)
-    if log is None:
-        return spark.createDataFrame(
-            [], "path string, modified timestamp, size_bytes bigint, status string, sheets_found int")
-    latest = F.max_by(F.struct("modified", "size_bytes", "status", "sheets_found"),
-                      F.struct("batch_id", "modified"))
-    return log.groupBy("path").agg(latest.alias("s")).select(
-        "path", "s.modified", "s.size_bytes", "s.status", "s.sheets_found")
-
-
-def latest_snapshot(spark: SparkSession, layout: StreamLayout, table: str) -> str | None:
-    """Folder of the newest snapshot of ``table`` (``incident_table`` or ``daily_table``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(layout.snapshots)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    versions = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
-    for version in reversed(versions):
-        # Both tables must be complete, so that a reader never mixes two batches.
-        markers = [jvm.org.apache.hadoop.fs.Path(f"{layout.snapshots}/{version}/{name}/_SUCCESS")
-                   for name in ("incident_table", "daily_table")]
-        if all(fs.exists(marker) for marker in markers):
-            return f"{layout.snapshots}/{version}/{table}"
-    return None
-
-
-# --------------------------------------------------------------------------
-# The stream
-# --------------------------------------------------------------------------
-
-class ReportBatchWriter:
-    """``foreachBatch`` handler: runs the ingest steps on one micro-batch of arrived files."""
-
-    def __init__(self, layout: StreamLayout, sheet_rows_path: str, org_map_rows: DataFrame,
-                 incident_seed: DataFrame, daily_seed: DataFrame, snapshot: bool = True,
-                 keep_snapshots: int = 2, snapshot_every: int = 1):
-        self.layout = layout
-        self.snapshot_every = max(1, snapshot_every)
-        self.keep_snapshots = max(1, keep_snapshots)
-        self._written: list[str] = []
-        self.sheet_rows_path = sheet_rows_path
-        self.org_map_rows = org_map_rows
-        self.incident_seed = incident_seed
-        self.daily_seed = daily_seed
-        self.snapshot = snapshot
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+def load_listed(tables: ReportTables, listing_dir: str, sheet_rows_path: str,
+                org_map_rows: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Batch function: load the reports that a batch of ``path`` rows names, with all that has landed of them."""
+    def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        listed = ["path", "modified", "size_bytes"]
-        waiting = current_file_status(spark, self.layout).where("status = 'missing_sheets'")
-        files = keep(batch.select(*listed).unionByName(waiting.select(*listed)).groupBy("path")
-                     .agg(F.max(F.struct("modified", "size_bytes")).alias("f")).select("path", "f.*"))
-        batch_rows = self._rows_of(files)
-        prepared = prepare_reports(ReportInputs(files, batch_rows, self.org_map_rows),
-                                   persist_rows=True)
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        prepared.status.select("*", tag).write.mode("append").parquet(self.layout.status_log)
-        reports.rejected_rows(prepared.data_rows).select("*", tag).write.mode("append").parquet(
-            self.layout.rejected_log)
-        incident_log_rows(prepared.facts(), batch_id).write.mode("append").parquet(
-            self.layout.incident_log)
-        daily_log_rows(prepared.daily(), batch_id).write.mode("append").parquet(
-            self.layout.daily_log)
-        release_persisted()
-        if self.snapshot and batch_id % self.snapshot_every == 0:
-            # A fresh folder per attempt: a replayed batch writes an equal snapshot beside it.
-            folder = f"{self.layout.snapshots}/batch={batch_id:010d}-{uuid.uuid4().hex}"
-            write_daily_table(current_daily_table(spark, self.layout, self.daily_seed),
-                              f"{folder}/daily_table")
-            write_incident_table(current_incident_table(spark, self.layout, self.incident_seed),
-                                 f"{folder}/incident_table")
-            release_persisted()
-            self._written.append(folder)
-            self._drop_old_snapshots(spark)
+        with persisted_scope():
+            paths = keep(batch.select("path").distinct())
+            listed = of_paths(spark.read.schema(REPORT_FILES_SCHEMA).parquet(listing_dir), paths)
+            files = keep(listed.groupBy("path").agg(F.max(F.struct("modified", "size_bytes")).alias("f"))
+                         .select("path", "f.*"))
+            if files.isEmpty():
+                return
+            rows = of_paths(spark.read.parquet(sheet_rows_path), files)
+            tables.load(prepare_reports(ReportInputs(files, rows, org_map_rows), persist_rows=True), batch_id)
 
-    def _rows_of(self, files: DataFrame) -> DataFrame:
-        """Sheet rows of ``files``, from the rows that have landed by now."""
-        rows = files.sparkSession.read.parquet(self.sheet_rows_path)
-        paths = [r["path"] for r in files.select("path").limit(PUSHED_PATHS + 1).collect()]
-        if len(paths) <= PUSHED_PATHS:
-            return rows.where(F.col("path").isin(paths))
-        return rows.join(bounded_broadcast(files.select("path")), "path", "left_semi")
+    return load
 
-    def _drop_old_snapshots(self, spark: SparkSession) -> None:
-        """Delete snapshots this writer wrote earlier in this run, keeping the newest few."""
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        while len(self._written) > self.keep_snapshots:
-            old = jvm.org.apache.hadoop.fs.Path(self._written.pop(0))
-            old.getFileSystem(conf).delete(old, True)
 
+def load_uploads(tables: ReportTables, org_map_rows: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Batch function: decode the workbooks of a batch and load those that are usable reports."""
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with persisted_scope():
+            tables.load(prepare_uploads(batch, org_map_rows), batch_id)
 
-def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLayout,
-                        sheet_rows_path: str, org_map_rows: DataFrame,
-                        incident_seed: DataFrame, daily_seed: DataFrame,
-                        available_now: bool = True, files_per_batch: int | None = None,
-                        processing_time: str | None = None, snapshot: bool = True,
-                        snapshot_every: int = 1) -> StreamingQuery:
-    """Start the ingest stream over listing rows landing in ``landing_dir``.
+    return load
 
-    The decoded rows of the listed files land under ``sheet_rows_path``, before
-    or after their listing.
 
-    ``available_now`` processes everything landed so far and stops (a
-    scheduled run); otherwise ``processing_time`` sets the trigger interval.
-    The checkpoint lives in ``layout.checkpoint``; restarting with the same
-    layout resumes after the last committed batch.
+def prepare_uploads(uploads: DataFrame, org_map_rows: DataFrame) -> PreparedReports:
+    """Decoded reports of ``uploads`` (``path, modified, content``), each with a load status.
 
-    Every batch appends its changes to the update logs, which already define
-    the current tables (:func:`current_incident_table`); a full snapshot is
-    written every ``snapshot_every`` batches.  A large table wants a larger
-    interval, since a snapshot rewrites the whole table.
+    Of several uploads to one path the latest counts; an upload that occurs
+    twice counts once.
     """
-    reader = spark.readStream.schema(REPORT_FILES_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    arrivals = reader.parquet(landing_dir)
-    writer = (
-        arrivals.writeStream
-        .foreachBatch(ReportBatchWriter(layout, sheet_rows_path, org_map_rows, incident_seed,
-                                        daily_seed, snapshot, snapshot_every=snapshot_every))
-        .option("checkpointLocation", layout.checkpoint)
-    )
+    # One task per upload: a workbook can't be split, and decoding costs far more than moving it.
+    latest = (uploads.groupBy("path").agg(F.max_by(F.struct("modified", "content"), "modified").alias("u"))
+              .select("path", "u.*"))
+    decoded = keep(upload_rows(latest))
+    status = reports.upload_status(latest, decoded)
+    listing = latest.select("path", "modified", F.length("content").cast("bigint").alias("size_bytes"))
+    rows = decoded.where(F.col("sheet").isNotNull())
+    return PreparedReports(ReportInputs(listing, rows, org_map_rows), persist_rows=True, status=status)
+
+
+def _start(arrivals: DataFrame, load: Callable[[DataFrame, int], None], tables: ReportTables,
+           available_now: bool, processing_time: str | None) -> StreamingQuery:
+    writer = arrivals.writeStream.foreachBatch(load).option("checkpointLocation", f"{tables.root}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -278,17 +97,35 @@ def start_report_stream(spark: SparkSession, landing_dir: str, layout: StreamLay
     return writer.start()
 
 
-def read_stream_tables(spark: SparkSession, layout: StreamLayout, incident_seed: DataFrame,
-                       daily_seed: DataFrame, from_snapshot: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The incident and daily tables: the newest snapshot, or computed from the logs.
+def start_report_stream(spark: SparkSession, listing_dir: str, sheet_rows_path: str, org_map_rows: DataFrame,
+                        tables: ReportTables, available_now: bool = True, files_per_batch: int | None = None,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Load reports as their listings land in ``listing_dir`` and their decoded rows under ``sheet_rows_path``.
 
-    Snapshots may lag the logs when written every few batches; with
-    ``from_snapshot=False`` the tables are computed from the full logs.
+    ``available_now`` processes everything landed so far and stops (a scheduled
+    run); otherwise ``processing_time`` sets the trigger interval.  The tables
+    must have been started.  A restart with the same tables resumes after the
+    last finished batch.
     """
-    incidents_path = latest_snapshot(spark, layout, "incident_table") if from_snapshot else None
-    daily_path = latest_snapshot(spark, layout, "daily_table") if from_snapshot else None
-    incidents = (read_incident_table(spark, incidents_path) if incidents_path
-                 else current_incident_table(spark, layout, incident_seed))
-    daily = (read_daily_table(spark, daily_path) if daily_path
-             else current_daily_table(spark, layout, daily_seed))
-    return incidents, daily
+    landed = (stream_of(spark, path, "path string", files_per_batch) for path in (listing_dir, sheet_rows_path))
+    return _start(next(landed).union(next(landed)),
+                  load_listed(tables, listing_dir, sheet_rows_path, org_map_rows), tables,
+                  available_now, processing_time)
+
+
+def start_upload_stream(uploads: DataFrame, org_map_rows: DataFrame, tables: ReportTables,
+                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Load workbooks straight from their bytes as they land.
+
+    ``uploads`` is a stream of ``path, modified, content``, such as
+    :func:`uploaded_files`.  Triggers and restarts as in :func:`start_report_stream`.
+    """
+    return _start(uploads.select("path", "modified", "content"), load_uploads(tables, org_map_rows), tables,
+                  available_now, processing_time)
+
+
+def uploaded_files(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
+    """The files that land under ``folder``, as a stream for :func:`start_upload_stream`."""
+    files = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", files_per_batch).load(folder))
+    return files.select("path", F.col("modificationTime").alias("modified"), "content")

@@ -10,7 +10,6 @@ import pytest
 
 from deskpulse.config import CLOSED_SHEET
 from deskpulse.plans.reports import NoValidReportError, run_ingest
-from deskpulse.plans.tables import read_daily_table, read_incident_table
 from deskpulse.session import new_run_dir
 from deskpulse.sources.tables import ReportInputs, read_table
 from tests.conftest import data_root
@@ -25,13 +24,13 @@ def test_replay_over_own_output_is_unchanged(spark):
     inputs = ReportInputs.load(spark, folder)
     first = run_ingest(spark, inputs, read_table(spark, folder, "incident_store"),
                        read_table(spark, folder, "daily_store"), new_run_dir(spark, "replay"))
-    incidents = read_incident_table(spark, first.incident_table)
-    daily = read_daily_table(spark, first.daily_table)
+    incidents = first.incident_table()
+    daily = first.daily_table()
     second = run_ingest(spark, ReportInputs.load(spark, folder), incidents, daily,
                         new_run_dir(spark, "replay"))
-    assert _rows(read_incident_table(spark, second.incident_table)) == _rows(incidents)
-    assert _rows(read_daily_table(spark, second.daily_table)) == _rows(daily)
-    status = spark.read.parquet(second.file_status)
+    assert _rows(second.incident_table()) == _rows(incidents)
+    assert _rows(second.daily_table()) == _rows(daily)
+    status = second.file_status()
     assert status.count() == inputs.report_files.count()
 
 
