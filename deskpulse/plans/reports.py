@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.config import BACKLOG_SHEET, CLOSED_SHEET, RAISED_SHEET
-from deskpulse.operators import audit, history, merge, reports
+from deskpulse.operators import audit, history, merge, reports, versions
 from deskpulse.operators.joins import bounded_broadcast, keep, persisted_scope
 from deskpulse.plans.report_tables import ReportTables
 from deskpulse.plans.tables import read_daily_table, write_daily_table, write_table
@@ -260,6 +260,22 @@ def ingest_latest_report(spark: SparkSession, tables_dir: str, out_dir: str | No
     return ingest_stored(spark, tables_dir, out_dir, only_latest=True).incident_table()
 
 
+def incident_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state each incident has had across loads, with the time it held; written and read back."""
+    chains = versions.incident_versions(read_table(spark, tables_dir, "incident_store"),
+                                        _prepared(spark, tables_dir).facts())
+    path = out_dir or new_run_dir(spark, "incident_history")
+    write_table(chains.select(*versions.VERSION_COLUMNS), path)
+    return spark.read.parquet(path)
+
+
+def sla_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which report changed past months' closed and met incidents, and by how much."""
+    chains = versions.incident_versions(read_table(spark, tables_dir, "incident_store"),
+                                        _prepared(spark, tables_dir).facts())
+    return versions.sla_restatements(chains)
+
+
 def current_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open incidents after a full backfill, with hours open and SLA overrun."""
     return history.current_backlog(ingest_all_reports(spark, tables_dir))
