@@ -22,12 +22,12 @@ def normalize(value):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
         return normalize(value.asDict())
+    if isinstance(value, dict):
+        return tuple((k, normalize(value[k])) for k in sorted(value))
+    if isinstance(value, (list, tuple)):
+        return tuple(normalize(v) for v in value)
     return value
 
 
