@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import history
+from deskpulse.operators import forecast, history
 from deskpulse.operators.calendar import calendar_for
 from deskpulse.plans.tables import write_table
 from deskpulse.session import new_run_dir
@@ -115,3 +115,8 @@ def export_incident_table(spark: SparkSession, tables_dir: str, out_dir: str | N
     path = out_dir or new_run_dir(spark, "export_incident_table")
     write_table(exported, path)
     return spark.read.parquet(path)
+
+
+def raised_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group's daily raised incidents for the next four weeks, and a trial over the last four."""
+    return forecast.raised_forecast(_daily(spark, tables_dir))

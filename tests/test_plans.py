@@ -51,7 +51,7 @@ def test_month_filter_prunes_partitions_of_written_table(spark):
     write_incident_table(store, path)
     table = read_incident_table(spark, path)
     request = DashboardRequest(dt.date(2019, 7, 1), dt.date(2020, 6, 15), None, "week")
-    lines = dashboard.opened_trend(table, request, "department")._jdf.queryExecution().toString()
+    lines = dashboard.opened_trend(table, request, "department", numbered=False)._jdf.queryExecution().toString()
     assert "PartitionFilters: [isnotnull(month_year_opened" in lines
     assert "month_year_opened#" in lines and ">= 2019-07-01" in lines
 
@@ -60,7 +60,16 @@ def test_persisted_scope_releases_what_jobs_persisted(spark):
     from deskpulse.operators.joins import _PERSISTED, persisted_scope
     from deskpulse.plans import reports as report_jobs
 
+    before = len(_PERSISTED)
     with persisted_scope():
         report_jobs.validate_workbooks(spark, os.path.join(data_root(), "sf0.01")).collect()
-        assert _PERSISTED
-    assert not _PERSISTED
+        assert len(_PERSISTED) > before
+    assert len(_PERSISTED) == before
+
+
+def test_cells_of_all_incident_panels_come_from_one_scan(spark):
+    from deskpulse.operators import panels
+
+    incidents = read_table(spark, os.path.join(data_root(), "sf0.01"), "incident_store")
+    text = panels.incident_cells(incidents)._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("FileScan") == 1
