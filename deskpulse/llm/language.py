@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.llm.pieces import PieceValues, kept_in_worker, slices, split_pieces
+from deskpulse.llm.pieces import PieceValues, forget_kept, kept_in_worker, slices, split_pieces
 from deskpulse.llm.samples import bounded_sample, held_out
 from deskpulse.session import ship_packages
 from deskpulse.sources.tables import read_table
@@ -40,6 +40,7 @@ def context_counts(texts: DataFrame) -> DataFrame:
     ship_packages(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         for batch in batches:
             for rows, lowered in slices(batch):
                 for lang in pc.unique(rows.column("lang")).to_pylist():

@@ -20,6 +20,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -308,6 +309,12 @@ def counted_links(sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("key").agg(F.sum("links").alias("links")))
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps, which it does once the driver collects its garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, key: str = "doc_id",
                       text: str = "text", count_links: bool = False) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``, and ``n_links`` with ``count_links``.
@@ -337,6 +344,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     # From here on a set goes by its digest, since rows may repeat a document's key.
     (full_sets(texts.join(chosen, "key", "left_semi"), words).filter(F.size("grams") > 0)
      .dropDuplicates(["key"]).write.parquet(f"{path}/sets"))
+    _free_shuffles(spark)
     sets = spark.read.parquet(f"{path}/sets")
 
     grams = sets.select("key", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
@@ -344,6 +352,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     (grams.join(counts, "gram").groupBy("key").agg(
         F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("owners", "gram"))).alias("grams"))
      .write.parquet(f"{path}/ordered"))
+    _free_shuffles(spark)
     ordered = spark.read.parquet(f"{path}/ordered")
     heads = (ordered.select("key", F.explode(F.slice("grams", F.lit(1), (F.floor(F.col("n") * spare / 100) + 1)
                                                      .cast("int"))).alias("g"))
@@ -353,6 +362,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     (ordered.join(near, ordered.key == near.node)
      .select("key", F.col("component").alias("area"), F.transform("grams", lambda g: g["gram"]).alias("grams"))
      .write.parquet(f"{path}/areas"))
+    _free_shuffles(spark)
     linked = linked_sets(spark.read.parquet(f"{path}/areas"), percent).withColumnRenamed("node", "digest")
 
     grouped = classes.join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest"))

@@ -7,6 +7,7 @@ occurrences with Arrow and NumPy.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,6 +43,10 @@ def forget_kept() -> None:
     """Free what earlier operators kept; called by operators that keep nothing themselves."""
     _KEPT.clear()
     pa.default_memory_pool().release_unused()
+    # The C library otherwise keeps freed memory for this process, which counts against the executor.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

@@ -77,23 +77,25 @@ def maximal_segments(scores: list[tuple[int, float]], cost: float) -> list[tuple
     score ``-cost``.  Each segment found can't be extended or joined with a
     neighbour without lowering its score.
     """
-    segments: list[tuple[int, int, float, float]] = []  # start, end, total before it, total at its end
+    # Start, end, total before it, total at its end, and the nearest earlier segment with a lower total before it.
+    segments: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for position, score in scores:
         before = total - cost * (position - at)
         total, at = before + score, position + 1
         start, left = position, before
-        while segments:
-            # The nearest earlier segment that begins below this one's beginning.
-            i = len(segments) - 1
+        i = len(segments) - 1
+        while True:
+            # The nearest earlier segment that begins below this one's beginning; each one knows its own.
             while i >= 0 and segments[i][2] >= left:
-                i -= 1
+                i = segments[i][4]
             if i < 0 or segments[i][3] >= total:
                 break
-            start, left = segments[i][0], segments[i][2]
+            start, _, left, _, before_it = segments[i]
             del segments[i:]
-        segments.append((start, at, left, total))
-    return [(start, end, right - left) for start, end, left, right in segments]
+            i = before_it
+        segments.append((start, at, left, total, i))
+    return [(start, end, right - left) for start, end, left, right, _ in segments]
 
 
 def without_copies(texts: DataFrame, passes: int = 4) -> DataFrame:
