@@ -17,10 +17,10 @@ import sys
 
 from deskpulse.config import STANDARD_REQUEST, DashboardRequest
 
-from deskpulse.plans import dashboard, history, reports, requests
+from deskpulse.plans import dashboard, files, history, reports, requests, uploads
 from deskpulse.session import build_session
 
-JOB_MODULES = (reports, dashboard, history, requests)
+JOB_MODULES = (reports, dashboard, history, requests, files, uploads)
 
 
 def jobs() -> dict:
@@ -29,8 +29,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 
