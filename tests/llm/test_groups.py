@@ -117,7 +117,7 @@ def test_vector_groups_equal_all_pairs(spark):
 
 def test_all_links_within_a_crowded_topic(spark, monkeypatch):
     """Half of the vectors have a mutual cosine of about 0.7, which hides the few pairs above 0.9 among them."""
-    monkeypatch.setattr(near_vectors, "BLOCK_VALUES", 1 << 17, raising=False)
+    monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 500)
     rng = np.random.default_rng(5)
 
     def unit(x):
@@ -140,6 +140,15 @@ def test_all_links_within_a_crowded_topic(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (len(o), want[i]) for i, o in links.items()}
 
 
+def test_vectors_of_several_lengths_copies_and_repeated_keys(spark):
+    rows = [(5, [1.0, 0.0], "a"), (3, [2.0, 0.0], "b"), (7, [1.0, 0.0], "c"), (1, [1.0, 0.0, 0.0], "d"),
+            (2, [1.0, 0.1, 0.0], "e"), (9, [0.0, 1.0], "f"), (9, [0.0, -1.0], "g"), (None, [1.0, 0.0], "h"), (11, [], "i")]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, component_id string")
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id, r.kept) for r in near_vectors.near_vectors(table).collect())
+    assert got == [(0, 0, None, True), (1, 1, 1, True), (2, 1, 1, False), (3, 2, 3, True), (5, 2, 3, False),
+                   (7, 2, 3, False), (9, 0, 9, True), (9, 0, 9, True), (11, 0, 11, True)]
+
+
 def test_each_document_stands_beside_the_next(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "RANGE_ROWS", 7)
     texts = corpus()
