@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -85,7 +86,7 @@ class PieceMemo:
     def rows(self, pieces: list[str]) -> np.ndarray:
         """Rows of ``pieces``; valid until the next call of :meth:`trim`."""
         known = self._rows
-        new = list(dict.fromkeys(p for p in pieces if p not in known))
+        new = list(dict.fromkeys([p for p in pieces if p not in known]))
         if new:
             self._add(new)
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
@@ -189,4 +190,4 @@ class PieceCoder:
 
 
 def _flat(lists: list) -> np.ndarray:
-    return np.fromiter((i for ids in lists for i in ids), np.uint32, sum(map(len, lists)))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, sum(map(len, lists)))

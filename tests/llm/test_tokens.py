@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from deskpulse.llm import packing, sentence_pieces, token_counts, token_shards
 from deskpulse.llm.sentence_pieces import BYTE_SCORE, PieceCodec
-from deskpulse.llm.tokenizers_io import json_tokenizer, tokenizer_path
+from deskpulse.llm.tokenizers_io import json_coder, json_tokenizer, tokenizer_path
 from deskpulse.llm.wavelet import Shard, build_shard
 from deskpulse.session import new_run_dir
 from tests.llm.rows import documents, odd_texts
@@ -125,3 +127,17 @@ def test_whole_documents_keep_their_counts(spark):
     texts = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "sha2(cast(text as binary), 256) s")
     assert digests.join(texts, "doc_id").filter("decoded_sha256 != s").count() == 0
     assert digests.count() == len(counts)
+
+
+@pytest.mark.parametrize(("file", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_words_with_marks_are_coded_as_in_whole_texts(file, spaced):
+    tokenizer = json_tokenizer(content(file))
+    rnd = random.Random(6)
+    # Made-up words from marks, letters and digits at which a cut could change the tokens.
+    marks = [chr(i) for i in range(33, 127)] + ["\n", "\n\n", "\t", "²", "½", "é", "e\u0301", "\u0338", "İ", "Σ", "ß", "日",
+                                              "'s", "'ll", "word", "The", "<|endoftext|>", "_"]
+    texts = [" ".join("".join(rnd.choices(marks, k=rnd.randrange(1, 7))) for _ in range(8)) for _ in range(3000)]
+    ids, sizes = json_coder(content(file), spaced).encode(pa.array(texts, pa.large_string()))
+    want = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert sizes.tolist() == [len(w) for w in want]
+    assert ids.tolist() == [i for w in want for i in w]
