@@ -262,6 +262,31 @@ def current_backlog(incidents: DataFrame, as_of: _dt.datetime = _dt.datetime(202
     )
 
 
+def resolution_curve(incidents: DataFrame, as_of: _dt.datetime = _dt.datetime(2024, 1, 1)) -> DataFrame:
+    """Estimated share of each priority's incidents still open after so many hours (Kaplan-Meier).
+
+    One row per priority and hours at which incidents were resolved.  Incidents
+    in backlog count as open for their hours until ``as_of``, so slow ones are
+    not left out as they are from a mean over closed incidents.  Closed
+    incidents without a resolution time don't count; negative hours count as 0.
+    The windows run over one row per priority and distinct hours.
+    """
+    resolved = _closed(incidents).where(F.col("time_to_resolution").isNotNull()).select(
+        "priority", F.col("time_to_resolution").alias("hours"), F.lit(1).alias("resolved"))
+    still_open = current_backlog(incidents, as_of).select(
+        "priority", F.col("hours_open").alias("hours"), F.lit(0).alias("resolved"))
+    per_hours = (resolved.unionByName(still_open)
+                 .groupBy("priority", F.greatest("hours", F.lit(0)).cast("bigint").alias("hours"))
+                 .agg(F.sum("resolved").alias("resolved"), F.count(F.lit(1)).alias("incidents")))
+    by_hours = Window.partitionBy("priority").orderBy("hours")
+    later = by_hours.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    until = by_hours.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_hours.withColumn("at_risk", F.sum("incidents").over(later))
+            .withColumn("share_open", F.product(1 - F.col("resolved") / F.col("at_risk")).over(until))
+            .where(F.col("resolved") > 0)
+            .select("priority", "hours", "resolved", "at_risk", "share_open"))
+
+
 def resolution_hours_quantiles(incidents: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of hours to resolve per priority.
 

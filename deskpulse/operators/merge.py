@@ -112,6 +112,15 @@ def upsert_daily_table(store: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(new_rows).select(*DAILY_TABLE_COLUMNS)
 
 
+def keep_larger_daily(store: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Daily counts of both tables; a recounted day and group replaces the stored row only if its total is larger."""
+    rows = (store.select(*DAILY_TABLE_COLUMNS, F.lit(0).alias("_recounted"))
+            .unionByName(recounted.select(*DAILY_TABLE_COLUMNS, F.lit(1).alias("_recounted"))))
+    order = F.struct(-F.col("total_raised"), F.col("_recounted"))
+    return (rows.groupBy(*DAILY_KEY).agg(F.min_by(F.struct(*DAILY_VALUE_COLUMNS), order).alias("w"))
+            .select(*DAILY_KEY, "w.*").select(*DAILY_TABLE_COLUMNS))
+
+
 # --------------------------------------------------------------------------
 # Upserts that write only the months they touch
 # --------------------------------------------------------------------------

@@ -37,6 +37,7 @@ from deskpulse.functions import (
     floored_hours_between,
     is_blank_row,
     month_start,
+    newest_report_key,
     parse_day_first_date,
     parse_day_first_timestamp,
     priority_counts,
@@ -296,19 +297,14 @@ def incident_facts(data_rows: DataFrame, org_map: DataFrame, keep_modified: bool
     return enriched.select(*columns)
 
 
-def daily_raised_summary(data_rows: DataFrame, keep_modified: bool = False) -> DataFrame:
-    """Per report, raised rows per creation day and customer group, in total and per priority.
-
-    Rows of 21 cells whose creation time parses and whose group is present
-    count; ``total_raised`` counts rows with a code, the priority counts count
-    rows with exactly that priority.
-    """
+def raised_rows(data_rows: DataFrame) -> DataFrame:
+    """Code, group, creation day and priority of each raised row of 21 cells that has a group and a day."""
     created = parse_day_first_timestamp(cleaned_cell("cells", 4))
-    rows = (
+    return (
         data_rows
         .where((F.col("sheet") == RAISED_SHEET) & (F.size("cells") == RAISED_WIDTH))
         .select(
-            "path", "modified",
+            "path", "modified", "row_idx",
             cleaned_cell("cells", 1).alias("incident_code"),
             cleaned_cell("cells", 2).alias("customer_company_group"),
             F.to_date(created).alias("clean_date"),
@@ -316,6 +312,33 @@ def daily_raised_summary(data_rows: DataFrame, keep_modified: bool = False) -> D
         )
         .where(F.col("clean_date").isNotNull() & F.col("customer_company_group").isNotNull())
     )
+
+
+def recounted_daily(data_rows: DataFrame) -> DataFrame:
+    """Raised incidents per creation day and customer group, each code counted once over all reports.
+
+    A code counts as its newest report lists it, ties going to the smallest path
+    and then to the last row.  A code that many reports repeat is reduced in
+    every task before the shuffle.
+    """
+    listed = F.struct("clean_date", "customer_company_group", "priority")
+    order = newest_report_key(F.col("modified"), F.col("path"), -F.col("row_idx"))
+    codes = (raised_rows(data_rows).where(F.col("incident_code").isNotNull())
+             .groupBy("incident_code").agg(F.min_by(listed, order).alias("w")).select("w.*"))
+    return codes.groupBy("clean_date", "customer_company_group").agg(
+        F.count(F.lit(1)).alias("total_raised"), *priority_counts(F.col("priority"))).select(
+            month_start(F.col("clean_date")).alias("month_year"), "clean_date", "customer_company_group",
+            "total_raised", *PRIORITY_COUNT_COLUMNS)
+
+
+def daily_raised_summary(data_rows: DataFrame, keep_modified: bool = False) -> DataFrame:
+    """Per report, raised rows per creation day and customer group, in total and per priority.
+
+    Rows of 21 cells whose creation time parses and whose group is present
+    count; ``total_raised`` counts rows with a code, the priority counts count
+    rows with exactly that priority.
+    """
+    rows = raised_rows(data_rows)
     keys = ["path", "modified", "clean_date", "customer_company_group"]
     summary = rows.groupBy(*keys).agg(
         F.count("incident_code").alias("total_raised"), *priority_counts(F.col("priority")))
@@ -329,5 +352,5 @@ def daily_raised_summary(data_rows: DataFrame, keep_modified: bool = False) -> D
 __all__ = [
     "daily_raised_summary", "file_status", "incident_facts", "landing_incident_rows",
     "landing_raised_rows", "latest_report", "parse_last_modified", "promote_header",
-    "rejected_rows", "report_data_rows", "sheet_index", "valid_reports",
+    "raised_rows", "recounted_daily", "rejected_rows", "report_data_rows", "sheet_index", "valid_reports",
 ]

@@ -215,6 +215,18 @@ def upsert_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return read_daily_table(spark, path)
 
 
+def rebuild_daily_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily table with every raised incident counted once over all reports; written and read back.
+
+    Unlike the upsert, a later report that repeats only a few of a day's
+    incidents doesn't replace the full count of that day.
+    """
+    recounted = reports.recounted_daily(_prepared(spark, tables_dir).data_rows)
+    path = out_dir or new_run_dir(spark, "rebuild_daily_table")
+    write_daily_table(merge.keep_larger_daily(read_table(spark, tables_dir, "daily_store"), recounted), path)
+    return read_daily_table(spark, path)
+
+
 def upsert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the backfill merge does to each updated incident code."""
     prepared = _prepared(spark, tables_dir)
@@ -281,6 +293,11 @@ def current_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.current_backlog(ingest_all_reports(spark, tables_dir))
 
 
+def resolution_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each priority's incidents still open after so many hours, after a full backfill."""
+    return history.resolution_curve(ingest_all_reports(spark, tables_dir))
+
+
 def post_load_sla_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill, then monthly SLA compliance per group and priority on the refreshed table."""
     return history.monthly_sla_by_group(ingest_all_reports(spark, tables_dir))

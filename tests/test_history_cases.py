@@ -65,3 +65,10 @@ def test_priority_shares_add_up_within_a_group(incidents):
     found = history.priority_mix_by_group(incidents).collect()
     assert sorted((r.customer_company_group, r.priority, r.incidents, float(r.pct)) for r in found) == [
         ("G1", "Alta", 2, 66.67), ("G1", "Baja", 1, 33.33), ("G2", "Alta", 1, 100.0)]
+
+
+def test_resolution_curve_counts_open_incidents_as_unresolved(incidents):
+    curve = history.resolution_curve(incidents, dt.datetime(2020, 2, 21, 0)).collect()
+    # Alta: resolved after 5 and 48 hours, and one still open after 24.
+    assert sorted((r.priority, r.hours, r.resolved, r.at_risk, round(r.share_open, 9)) for r in curve) == [
+        ("Alta", 5, 1, 3, round(2 / 3, 9)), ("Alta", 48, 1, 1, 0.0), ("Baja", 24, 1, 1, 0.0)]
