@@ -99,13 +99,14 @@ def spread_if_undersplit(df: DataFrame, source: DataFrame,
 
     A table stored as one or two large row groups is scanned by as many
     tasks, and the per-row parsing that follows would run in them alone.  In
-    that case the rows are hash-partitioned on their unique ``key`` into as
-    many partitions as there are cores, which spreads even a single large
-    file evenly and is deterministic on retry without a pre-sort; a table
-    already read in at least that many splits (the usual case for large
-    inputs) is left as it is, with no extra shuffle.
+    that case the rows are rebalanced on their unique ``key``, which spreads
+    even a single large file evenly over the cores and is deterministic on
+    retry without a pre-sort.  Adaptive execution sizes the partitions, so more
+    rows make more tasks, not larger ones.  A table already read in at least
+    that many splits (the usual case for large inputs) is left as it is, with
+    no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if source.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *key)
+    return df.hint("rebalance", *key)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskpulse.operators import panels
+from deskpulse.operators.joins import spread_if_undersplit
 from deskpulse.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -24,3 +26,15 @@ def test_answers_are_put_together_where_their_cells_unfold(spark, monkeypatch, a
         assert unfolding and "Exchange" not in above
         found.append(sorted(map(str, rows.collect())))
     assert found[0] and found[0] == found[1]
+
+
+def test_more_rows_are_spread_over_more_tasks(spark):
+    rows = spark.range(0, 200_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("path"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256KB")
+    try:
+        tasks = spread_if_undersplit(rows, rows, ("path",)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(size, before)
+    assert tasks > spark.sparkContext.defaultParallelism
