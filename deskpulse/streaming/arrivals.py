@@ -99,15 +99,17 @@ def _start(arrivals: DataFrame, load: Callable[[DataFrame, int], None], tables:
 
 def start_report_stream(spark: SparkSession, listing_dir: str, sheet_rows_path: str, org_map_rows: DataFrame,
                         tables: ReportTables, available_now: bool = True, files_per_batch: int | None = None,
-                        processing_time: str | None = None) -> StreamingQuery:
+                        processing_time: str | None = None, bytes_per_batch: int | None = None) -> StreamingQuery:
     """Load reports as their listings land in ``listing_dir`` and their decoded rows under ``sheet_rows_path``.
 
     ``available_now`` processes everything landed so far and stops (a scheduled
     run); otherwise ``processing_time`` sets the trigger interval.  The tables
     must have been started.  A restart with the same tables resumes after the
-    last finished batch.
+    last finished batch.  Every batch has a fixed cost and reads its reports whole,
+    so where many small files land, ``bytes_per_batch`` suits better than
+    ``files_per_batch``.
     """
-    landed = (stream_of(spark, path, "path string", files_per_batch) for path in (listing_dir, sheet_rows_path))
+    landed = (stream_of(spark, path, "path string", files_per_batch, bytes_per_batch) for path in (listing_dir, sheet_rows_path))
     return _start(next(landed).union(next(landed)),
                   load_listed(tables, listing_dir, sheet_rows_path, org_map_rows), tables,
                   available_now, processing_time)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import panels
 from deskpulse.operators.joins import spread_if_undersplit
-from deskpulse.sources.tables import read_table
+from deskpulse.sources.tables import read_table, stream_of
 from tests.conftest import data_root
 
 
@@ -38,3 +38,12 @@ def test_more_rows_are_spread_over_more_tasks(spark):
     finally:
         spark.conf.set(size, before)
     assert tasks > spark.sparkContext.defaultParallelism
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    spark.range(0, 60, 1, 12).select(F.col("id").cast("string").alias("path")).write.parquet(f"{tmp_path}/rows")
+    sizes = []
+    (stream_of(spark, f"{tmp_path}/rows", "path string", bytes_per_batch=2**20).writeStream
+     .foreachBatch(lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", f"{tmp_path}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    assert sizes == [60]
