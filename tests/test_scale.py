@@ -28,6 +28,27 @@ def test_answers_are_put_together_where_their_cells_unfold(spark, monkeypatch, a
     assert found[0] and found[0] == found[1]
 
 
+def test_cells_go_out_small_enough_to_reach_every_executor(spark, monkeypatch):
+    # Made-up incidents: 36 departments, each with one on every day of a month.
+    incidents = spark.range(1008).select(
+        F.lit("G").alias("customer_company_group"), F.lit("Alta").alias("priority"), F.col("id").alias("incident_code"),
+        F.lit(True).alias("sla_met"), F.lit(1).cast("bigint").alias("time_to_resolution"),
+        F.lit("2021-02-01").cast("date").alias("month_year_opened"), F.lit("2021-02-01").cast("date").alias("month_year_closed"),
+        F.date_add(F.lit("2021-02-01").cast("date"), (F.col("id") % 28).cast("int")).alias("clean_date"),
+        F.floor(F.col("id") / 28).cast("string").alias("department_name"), F.lit("C").alias("inc_type"),
+        F.lit("closed").alias("backlog_indicator"))
+    daily = spark.createDataFrame([], "customer_company_group string, month_year date, clean_date date, total_raised bigint, "
+                                      "P1_raised bigint, P2_raised bigint, P3_raised bigint, P4_raised bigint")
+    requests = spark.sql("SELECT 1L request_id, date'2021-02-01' start_date, date'2021-02-01' end_date, "
+                         "array('G') customer_groups, 'day' granularity")
+    monkeypatch.setattr(panels, "DEFAULT_BROADCAST_BYTES", 50_000)
+    rows = panels.request_dashboard(requests, incidents, daily)
+    below = rows._jdf.queryExecution().executedPlan().toString().partition("Generate inline")[2]
+    assert below.index("BroadcastHashJoin") < below.index("Exchange hashpartitioning")
+    sizes = {r["panel"]: len(r["entries"]) for r in rows.collect()}
+    assert sizes["department_raised_TS"] == 1008 and sizes["department_raised_total"] == 36
+
+
 def test_more_rows_are_spread_over_more_tasks(spark):
     rows = spark.range(0, 200_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("path"))
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
