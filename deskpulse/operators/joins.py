@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 BROADCAST_ROWS_CONF = "deskpulse.broadcast.maxRows"
 BROADCAST_BYTES_CONF = "deskpulse.broadcast.maxBytes"
 
+# What tells the rows of decoded reports apart.
+ROW_KEY = ("path", "sheet", "row_idx")
+
 # Bytes per value when estimating a row's width from its schema (variable-size
 # types are assumed).
 _WIDTHS = {
@@ -93,8 +96,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return df
 
 
-def spread_if_undersplit(df: DataFrame, source: DataFrame,
-                         key: tuple[str, ...] = ("path", "sheet", "row_idx")) -> DataFrame:
+def broadcast_kept(kept: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of rows that :func:`keep` holds, broadcast within the limits of :func:`bounded_broadcast`.
+
+    No second copy is stored to count them.
+    """
+    wanted = kept.select(*columns)
+    return F.broadcast(wanted) if kept.count() <= broadcast_limit(wanted) else wanted
+
+
+def spread_if_undersplit(df: DataFrame, source: DataFrame, key: tuple[str, ...] = ROW_KEY) -> DataFrame:
     """Spread ``df`` over the cluster's cores when its input ``source`` is read in fewer splits.
 
     A table stored as one or two large row groups is scanned by as many

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.config import CLOSED, DAILY_KEY, DAILY_TABLE_COLUMNS, INCIDENT_TABLE_COLUMNS
 from deskpulse.functions import newest_report_key
-from deskpulse.operators.joins import bounded_broadcast, keep
+from deskpulse.operators.joins import bounded_broadcast, broadcast_kept, keep
 from deskpulse.sources.month_table import MonthTable
 
 INCIDENT_VALUE_COLUMNS = tuple(c for c in INCIDENT_TABLE_COLUMNS if c != "incident_code")
@@ -153,11 +153,11 @@ def upsert_newest(table: MonthTable, updates: DataFrame, key: tuple[str, ...], r
     """
     new = keep(updates.select(*table.columns))
     months = [r[0] for r in new.select(table.month).distinct().collect()] if key_has_month else None
-    stored = (table.read(months).join(bounded_broadcast(new.select(*key)), list(key), "left_semi")
+    stored = (table.read(months).join(broadcast_kept(new, *key), list(key), "left_semi")
               .groupBy(*key).agg(F.min(rank).alias("_old_rank"), F.collect_set(table.month).alias("_old_months")))
     better = keep(new.withColumn("_rank", rank).join(stored, list(key), "left")
                   .where(F.col("_old_rank").isNull() | (F.col("_rank") <= F.col("_old_rank"))))
     entered = F.array_append(F.coalesce("_old_months", F.array()), F.col(table.month))
     touched = sorted(r[0] for r in better.select(F.explode(entered)).distinct().collect())
-    rest = table.read(touched).join(bounded_broadcast(better.select(*key)), list(key), "left_anti")
+    rest = table.read(touched).join(broadcast_kept(better, *key), list(key), "left_anti")
     table.replace(rest.unionByName(better.select(*table.columns)), touched)

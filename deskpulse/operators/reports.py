@@ -44,7 +44,7 @@ from deskpulse.functions import (
     sla_met,
     sla_threshold,
 )
-from deskpulse.operators.joins import bounded_broadcast, spread_if_undersplit
+from deskpulse.operators.joins import ROW_KEY, bounded_broadcast, spread_if_undersplit
 
 INCIDENT_WIDTH = len(INCIDENT_COLUMNS)
 RAISED_WIDTH = len(RAISED_COLUMNS)
@@ -150,11 +150,13 @@ def latest_report(status: DataFrame) -> DataFrame:
 # Data rows
 # --------------------------------------------------------------------------
 
-def report_data_rows(sheet_rows: DataFrame, index: DataFrame, reports: DataFrame) -> DataFrame:
+def report_data_rows(sheet_rows: DataFrame, index: DataFrame, reports: DataFrame, spread: bool = False) -> DataFrame:
     """Non-blank rows under the header of the three report sheets of ``reports``.
 
     ``reports`` holds ``path, modified`` of the files to load.  Output:
     ``path, modified, sheet, row_idx, cells`` (cells as stored, repeats kept).
+    ``spread`` deals the rows evenly over the cluster: those of a few reports lie
+    in few splits of a large table, whose tasks would otherwise do all the work.
     """
     sheets = (
         index.where(F.col("sheet").isin(*REPORT_SHEETS) & F.col("header_row_idx").isNotNull())
@@ -167,7 +169,7 @@ def report_data_rows(sheet_rows: DataFrame, index: DataFrame, reports: DataFrame
         .where((F.col("row_idx") > F.col("header_row_idx")) & ~is_blank_row("cells"))
         .select("path", "modified", "sheet", "row_idx", "cells")
     )
-    return spread_if_undersplit(rows, sheet_rows)
+    return rows.hint("rebalance", *ROW_KEY) if spread else spread_if_undersplit(rows, sheet_rows)
 
 
 def _named_cells(columns: tuple[str, ...]) -> list:

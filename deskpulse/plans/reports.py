@@ -33,14 +33,16 @@ class PreparedReports:
     The sheet index and file status are small (one row per sheet and per
     file) and kept in memory for the run; the data rows and the department
     lookup are built on first use, so a job that only needs file statuses
-    never touches the row-level data.
+    never touches the row-level data.  ``few_reports`` says that the inputs
+    hold a few reports of a larger table, whose rows are then dealt out evenly.
     """
 
     def __init__(self, inputs: ReportInputs, only_latest: bool = False, persist_rows: bool = False,
-                 status: DataFrame | None = None):
+                 status: DataFrame | None = None, few_reports: bool = False):
         self.inputs = inputs
         self.only_latest = only_latest
         self.persist_rows = persist_rows
+        self.few_reports = few_reports or only_latest
         self.index = keep(reports.sheet_index(inputs.sheet_rows))
         self.status = keep(reports.file_status(inputs.report_files, self.index) if status is None else status)
         self._data_rows = None
@@ -52,7 +54,8 @@ class PreparedReports:
         if self._data_rows is None:
             chosen = (reports.latest_report(self.status) if self.only_latest
                       else reports.valid_reports(self.status))
-            rows = reports.report_data_rows(self.inputs.sheet_rows, self.index, chosen)
+            rows = reports.report_data_rows(self.inputs.sheet_rows, self.index, chosen,
+                                            spread=self.few_reports)
             if self.persist_rows:
                 rows = keep(rows)
             self._data_rows = rows

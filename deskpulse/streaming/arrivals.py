@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskpulse.operators import reports
 from deskpulse.operators.joins import bounded_broadcast, keep, persisted_scope
 from deskpulse.plans.report_tables import ReportTables
-from deskpulse.plans.reports import PreparedReports, prepare_reports
+from deskpulse.plans.reports import PreparedReports
 from deskpulse.sources.tables import ReportInputs, stream_of
 from deskpulse.sources.workbooks import upload_rows
 
@@ -36,9 +36,13 @@ REPORT_FILES_SCHEMA = "path string, modified timestamp, size_bytes bigint"
 UPLOADS_SCHEMA = "path string, modified timestamp, content binary"
 
 
-def of_paths(rows: DataFrame, paths: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``path`` is among ``paths``, as a filter for the reader where these are few."""
-    few = [r["path"] for r in paths.select("path").limit(PUSHED_PATHS + 1).collect()]
+def first_paths(paths: DataFrame) -> list[str]:
+    """All ``paths`` if they are few enough for a filter, else one more than that."""
+    return [r["path"] for r in paths.select("path").limit(PUSHED_PATHS + 1).collect()]
+
+
+def of_paths(rows: DataFrame, paths: DataFrame, few: list[str]) -> DataFrame:
+    """The ``rows`` whose ``path`` is among ``paths``, as a filter for the reader where these are ``few``."""
     if len(few) <= PUSHED_PATHS:
         return rows.where(F.col("path").isin(few))
     return rows.join(bounded_broadcast(paths.select("path")), "path", "left_semi")
@@ -51,13 +55,15 @@ def load_listed(tables: ReportTables, listing_dir: str, sheet_rows_path: str,
         spark = batch.sparkSession
         with persisted_scope():
             paths = keep(batch.select("path").distinct())
-            listed = of_paths(spark.read.schema(REPORT_FILES_SCHEMA).parquet(listing_dir), paths)
+            listed = of_paths(spark.read.schema(REPORT_FILES_SCHEMA).parquet(listing_dir), paths, first_paths(paths))
             files = keep(listed.groupBy("path").agg(F.max(F.struct("modified", "size_bytes")).alias("f"))
                          .select("path", "f.*"))
-            if files.isEmpty():
+            few = first_paths(files)
+            if not few:
                 return
-            rows = of_paths(spark.read.parquet(sheet_rows_path), files)
-            tables.load(prepare_reports(ReportInputs(files, rows, org_map_rows), persist_rows=True), batch_id)
+            rows = of_paths(spark.read.parquet(sheet_rows_path), files, few)
+            tables.load(PreparedReports(ReportInputs(files, rows, org_map_rows), persist_rows=True, few_reports=True),
+                        batch_id)
 
     return load
 
