@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.config import CLOSED_SHEET
-from deskpulse.operators import panels
+from deskpulse.operators import merge, panels
 from deskpulse.operators.joins import persisted_scope, spread_if_undersplit
+from deskpulse.plans.report_tables import ReportTables
 from deskpulse.plans.reports import PreparedReports
+from deskpulse.session import new_run_dir
 from deskpulse.sources.tables import ReportInputs, read_table, stream_of
 from tests.conftest import data_root
 
@@ -85,6 +88,14 @@ def test_rows_of_one_report_in_a_large_table_are_dealt_out_evenly(spark):
     assert sum(counts) == 19_999 and len(counts) >= 4 and max(counts) < 10_000
 
 
+def test_daily_counts_and_incidents_load_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(merge, "upsert_newest", lambda *args, **kwargs: both.wait())
+    prepared = PreparedReports(ReportInputs.load(spark, os.path.join(data_root(), "sf0.001")))
+    ReportTables(spark, new_run_dir(spark, "side_by_side")).load(prepared)
+    assert not both.broken
+
+
 def test_small_files_share_a_batch(spark, tmp_path):
     spark.range(0, 60, 1, 12).select(F.col("id").cast("string").alias("path")).write.parquet(f"{tmp_path}/rows")
     sizes = []
