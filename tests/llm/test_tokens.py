@@ -13,6 +13,7 @@ import pytest
 
 from deskpulse.llm import packing, sentence_pieces, token_counts, token_shards
 from deskpulse.llm.sentence_pieces import BYTE_SCORE, PieceCodec
+from deskpulse.llm.pieces import split_words
 from deskpulse.llm.tokenizers_io import json_coder, json_tokenizer, tokenizer_path
 from deskpulse.llm.wavelet import Shard, build_shard
 from deskpulse.session import new_run_dir
@@ -129,6 +130,16 @@ def test_whole_documents_keep_their_counts(spark):
     assert digests.count() == len(counts)
 
 
+def test_words_are_the_same_piece_before_any_mark():
+    texts = ["Fin, fin; fin: 12.5", "", "fin? Año, año! да. <fin>", " fin\nfin"]
+    counts, pieces, index = split_words(pa.array(["x", *texts], pa.large_string())[1:])
+    found = iter([pieces[i] for i in index])
+    parts = [[next(found) for _ in range(n)] for n in counts]
+    assert ["".join(p) for p in parts] == texts and len(set(pieces)) == len(pieces)
+    assert parts[0] == ["Fin", ",", " fin", ";", " fin", ":", " 12", ".5"]
+    assert parts[2] == ["fin", "?", " Año", ",", " año", "!", " да", ".", " <fin", ">"]
+
+
 @pytest.mark.parametrize(("file", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_words_with_marks_are_coded_as_in_whole_texts(file, spaced):
     tokenizer = json_tokenizer(content(file))
@@ -141,3 +152,12 @@ def test_words_with_marks_are_coded_as_in_whole_texts(file, spaced):
     want = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     assert sizes.tolist() == [len(w) for w in want]
     assert ids.tolist() == [i for w in want for i in w]
+
+
+@pytest.mark.parametrize(("file", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_special_strings_inside_texts_are_coded_as_by_the_library(file, spaced):
+    # Made-up texts with the strings that stand for special tokens.
+    texts = ["a<|endoftext|>b, c", "<|startoftext|>", "word<|endoftext |> x|>", "<|endoftext|>. <|endoftext|>"]
+    ids, sizes = json_coder(content(file), spaced).encode(pa.array(texts, pa.large_string()))
+    whole = [e.ids for e in json_tokenizer(content(file)).encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == list(map(len, whole)) and ids.tolist() == sum(whole, [])
