@@ -26,6 +26,11 @@ BLOCK_BITS = BLOCK_BYTES * 8
 NULL_KEY = np.iinfo(np.int64).min
 
 
+def _zeros_first(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the 0 bits and of the 1 bits; taking these is faster than selecting by the bits."""
+    return np.flatnonzero(~bits), np.flatnonzero(bits)
+
+
 def build_shard(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> bytes:
     """The file of a shard: ``ids`` of documents with ``keys``, ``sizes`` ids each."""
     import zstandard
@@ -36,8 +41,11 @@ def build_shard(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> bytes:
     directory, blocks, end = [], [], 0
     for plane in reversed(range(planes)):
         bits = (values >> plane) & 1 == 1
-        data = np.packbits(bits).tobytes()
-        ones = np.add.reduceat(bits, np.arange(0, len(bits), BLOCK_BITS), dtype=np.int64) if len(bits) else np.empty(0, np.int64)
+        packed = np.packbits(bits)
+        data = packed.tobytes()
+        ones = np.empty(0, np.int64)
+        if len(bits):
+            ones = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK_BYTES), dtype=np.int64)
         ends = np.empty(len(ones), np.int64)
         for i in range(len(ones)):
             raw = data[i * BLOCK_BYTES:(i + 1) * BLOCK_BYTES]
@@ -47,7 +55,7 @@ def build_shard(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> bytes:
             ends[i] = end
         directory += [struct.pack("<Q", len(bits) - int(ones.sum())),
                       np.column_stack([np.cumsum(ones) - ones, ends]).astype("<u8").tobytes()]
-        values = np.concatenate([values[~bits], values[bits]])
+        values = values.take(np.concatenate(_zeros_first(bits)))
     head = struct.pack("<QQQ", len(ids), len(keys), planes)
     documents = np.column_stack([keys, sizes]).astype("<i8").tobytes()
     return b"".join([MAGIC, head, documents, *directory, *blocks])
@@ -148,7 +156,8 @@ class Shard:
                 break
             bits = np.concatenate([self._block(plane, i) for i in range(self._blocks)])
             above = np.empty_like(values)
-            above[~bits] = values[:self._zeros[plane]]
-            above[bits] = values[self._zeros[plane]:]
+            zeros, ones = _zeros_first(bits)
+            above[zeros] = values[:len(zeros)]
+            above[ones] = values[len(zeros):]
             values = above | bits.astype(np.uint32) << (self.planes - 1 - plane)
         return values

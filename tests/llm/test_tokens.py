@@ -13,7 +13,7 @@ import pytest
 
 from deskpulse.llm import packing, sentence_pieces, token_counts, token_shards
 from deskpulse.llm.sentence_pieces import BYTE_SCORE, PieceCodec
-from deskpulse.llm.pieces import split_words
+from deskpulse.llm.pieces import PieceMemo, split_words
 from deskpulse.llm.tokenizers_io import json_coder, json_tokenizer, tokenizer_path
 from deskpulse.llm.wavelet import Shard, build_shard
 from deskpulse.session import new_run_dir
@@ -140,6 +140,22 @@ def test_words_are_the_same_piece_before_any_mark():
     assert parts[2] == ["fin", "?", " Año", ",", " año", "!", " да", ".", " <fin", ">"]
 
 
+def test_a_known_piece_is_looked_up_once():
+    class Piece(str):
+        lookups = 0
+
+        def __hash__(self):
+            Piece.lookups += 1
+            return super().__hash__()
+
+    added = []
+    memo = PieceMemo(added.extend, added.clear)
+    assert memo.rows(["a", "b", "a", "c"]).tolist() == [0, 1, 0, 2]
+    assert memo.rows([Piece(p) for p in "cabba"]).tolist() == [2, 0, 1, 1, 0]
+    assert Piece.lookups == 5
+    assert memo.rows(["d", "a", "d"]).tolist() == [3, 0, 3] and added == ["a", "b", "c", "d"]
+
+
 @pytest.mark.parametrize(("file", "spaced"), [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_words_with_marks_are_coded_as_in_whole_texts(file, spaced):
     tokenizer = json_tokenizer(content(file))
